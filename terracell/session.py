@@ -7,7 +7,6 @@ without that setting gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,18 +38,20 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``. When it is unset and the session is local, a private folder is
-    created and registered as the checkpoint folder; a cluster session without it is an error, since
-    a machine-local folder would not survive the loss of an executor.
+    Read from the ``spark.checkpoint.dir`` setting (or a checkpoint folder already set on the context).
+    When neither is set and the session is local, a private folder is created and registered as the
+    checkpoint folder; a cluster session without one is an error, since a machine-local folder would not
+    survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running terracell jobs")
-        root = tempfile.mkdtemp(prefix="terracell-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="terracell-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     return root.rstrip("/")
 
 

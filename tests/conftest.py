@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -13,8 +12,6 @@ from terracell.session import local_session  # noqa: E402
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(8, shuffle_partitions=8, app="terracell-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="terracell-tests-", dir="/tmp"))
     yield s
 
 
