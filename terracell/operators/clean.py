@@ -154,16 +154,22 @@ def clean_panel_frame(raw: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
     Output: the panel columns (``PANEL_OUTPUT``) plus, per measure, ``_masked_<m>`` (a rule removed a parsed
     value) and ``_missing_<m>`` (missing after masking). Select ``PANEL_OUTPUT`` for the plain table.
     """
-    masked = mask_panel(parse_panel(raw), measures)
+    masked = mask_panel(parse_panel(_needed(raw)), measures)
     masked = masked.withColumns({f"_missing_{m}": F.col(m).isNull() for m in measures})
     interpolated = materialize(interpolate_positional(masked, ["source", "grid_id"], measures))
     seasonal = fill_with_medians(interpolated, ["source", "month"], measures)
     return fill_with_medians(seasonal, ["source"], measures)
 
 
+def _needed(raw: DataFrame) -> DataFrame:
+    """Only the raw columns the cleaned panel carries (wide text such as GeoJSON never enters the shuffles)."""
+    keep = [c for c in PANEL_OUTPUT if c != "obs_date"] + ["date"]
+    return raw.select(*[c for c in keep if c in raw.columns])
+
+
 def interpolated_panel(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Masked and interpolated panel, before any median fill."""
-    masked = mask_panel(parse_panel(raw), measures)
+    masked = mask_panel(parse_panel(_needed(raw)), measures)
     return interpolate_positional(masked, ["source", "grid_id"], measures)
 
 
