@@ -202,3 +202,39 @@ def hotspot_district_summary(spark: SparkSession, data_dir: str, k: int = 8, see
     return tagged.join(per, "cluster", "left").select(
         F.col("cluster").cast("int"), F.col("centre_x").alias("centre_lon"), F.col("centre_y").alias("centre_lat"),
         "size", "district", F.coalesce("events_in_district", F.lit(0)).alias("events_in_district"))
+
+
+RISK_FEATURES = ["z_lst", "z_ndvi", "z_ndwi", "z_radar", "z_rain", "lst_lag1", "rain_lag12", "avg_elevation",
+                 "avg_slope", "crop_share"]
+
+
+def cell_risk_model(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = 7) -> DataFrame:
+    """Probability of conflict evidence per cell-month from its features, by logistic regression.
+
+    The label is 1 when the cell-month has a mined media event or the cell has a linked conflict place.
+    Cells (not cell-months) are split into training and held-out sets by a hash of ``grid_id``, so no cell
+    is seen on both sides; missing feature values become 0 with a ``<name>_missing`` indicator.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    feats = C.materialize(cell_month_features(spark, data_dir))
+    label = ((F.col("media_events") > 0) | (F.col("linked_events") > 0)).cast("double")
+    split = F.when(F.pmod(F.xxhash64("grid_id", F.lit(seed)), F.lit(1000)) < int(test_share * 1000), "test").otherwise("train")
+    cols = {}
+    for c in RISK_FEATURES:
+        cols[f"{c}_missing"] = F.col(c).isNull().cast("double")
+        cols[c] = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    data = feats.withColumns(cols).withColumns({"label": label, "split": split})
+    inputs = RISK_FEATURES + [f"{c}_missing" for c in RISK_FEATURES]
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="_raw"),
+                            StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+                            LogisticRegression(featuresCol="_x", labelCol="label", regParam=0.01, maxIter=100)])
+    train = data.where(F.col("split") == "train")
+    if train.select("label").distinct().count() < 2:
+        return data.select("grid_id", "month", "label", "split", F.lit(None).cast("double").alias("probability"))
+    model = pipe.fit(train)
+    scored = model.transform(data)
+    from pyspark.ml.functions import vector_to_array
+    return scored.select("grid_id", "month", "label", "split",
+                         vector_to_array("probability")[1].alias("probability"))
