@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import panel_reference as R
+import panel_expectations as R
 from terracell.functions.parsing import compact_date_text, parse_decimal, parse_iso_date
 from terracell.operators import clean as C
 from terracell.operators.quantiles import exact_quantiles
