@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terracell.llm import language, quality
+from terracell.llm import anchors, language, main_text, mixing, quality, secret_strings
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,23 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language."""
     docs = table(spark, data_dir, "documents")
     return language.identify_language(docs, language.train_language(docs))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    return mixing.mix_sources(table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited form of it, and compare neighbours."""
+    return anchors.fingerprint_documents(table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return main_text.extract_pages(table(spark, data_dir, "pages"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find secrets in every document."""
+    return secret_strings.scan_documents(table(spark, data_dir, "documents"))
