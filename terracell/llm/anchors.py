@@ -95,10 +95,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     keyed = keyed.withColumn("_range", range_of("_key"))
     tops = keyed.groupBy("_range").agg(F.max("_key").alias("_key"))
-    order = Window.orderBy("_range")
-    last = tops.agg(F.max("_range").alias("_last"))
-    heads = (tops.withColumn("_to", F.lag("_range").over(order)).crossJoin(F.broadcast(last))
-             .select("_key", F.coalesce("_to", "_last").alias("_to")))
+    heads = tops.select("_key", F.coalesce(F.lag("_range").over(Window.orderBy("_range")),
+                                           F.max("_range").over(Window.partitionBy())).alias("_to"))
     guests = (keyed.select("_key", "text").join(F.broadcast(heads), "_key").groupBy("_to").agg(F.min("text").alias("text"))
               .select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text",
                       F.lit(LOWEST).alias("_key"), F.col("_to").alias("_range"), F.lit(True).alias("_guest")))

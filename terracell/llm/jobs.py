@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terracell.llm import anchors, language, main_text, mixing, quality, secret_strings
+from terracell.llm import anchors, language, main_text, mixing, near_copies, neighbours, personal_data, quality, secret_strings
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,18 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find secrets in every document."""
     return secret_strings.scan_documents(table(spark, data_dir, "documents"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents into classes of near copies."""
+    return near_copies.near_copy_classes(table(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link near-duplicate vectors within their labels and name each one's component."""
+    return neighbours.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document."""
+    return personal_data.find_personal_data(table(spark, data_dir, "documents"))
