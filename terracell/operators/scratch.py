@@ -21,7 +21,9 @@ class Scratch:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it read back; a name can be used once per run."""
-        path = f"{self.root}/{len(self._saved):03d}-{name}"
+        if name in self._saved:
+            raise ValueError(f"{name} is already saved")
+        path = f"{self.root}/{name}"
         df.write.mode("error").parquet(path)
         self._saved[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
@@ -32,3 +34,7 @@ class Scratch:
         for name in names:
             path = jvm.org.apache.hadoop.fs.Path(self._saved.pop(name))
             path.getFileSystem(conf).delete(path, True)
+
+    def keep_only(self, *prefixes: str) -> None:
+        """Remove every saved table except those whose names start with one of ``prefixes``."""
+        self.drop(*[name for name in self._saved if not name.startswith(prefixes)])
