@@ -7,8 +7,9 @@ whole table, and returns its result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terracell.llm import anchors, language, main_text, mixing, near_copies, neighbours, personal_data, quality, secret_strings
+from terracell.llm import anchors, language, main_text, mixing, near_copies, neighbours, packing, personal_data, quality, secret_strings
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,9 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find personal data in every document."""
     return personal_data.find_personal_data(table(spark, data_dir, "documents"))
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every document into windows of 2048 tokens; each piece's ids are given by their checksum."""
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
