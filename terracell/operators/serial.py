@@ -9,6 +9,8 @@ key is its chunk offset plus its number within the chunk.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,9 +37,10 @@ def assign_serial_ids(df: DataFrame, order: Sequence[Column | str], chunks: Sequ
         counts = counts.withColumn("_coff", F.coalesce(F.sum("_cnt").over(within), F.lit(0)))
     else:
         counts = counts.withColumn("_coff", F.lit(0).cast("long"))
-    offsets = counts.join(majors.select(major, "_moff"), major).select(
-        *names, (F.col("_moff") + F.col("_coff")).alias("_off"))
+    offsets = (counts.join(majors.select(F.col(major).alias("_major"), "_moff"), F.col(major).eqNullSafe(F.col("_major")))
+               .select(*[F.col(n).alias(f"{n}_of") for n in names], (F.col("_moff") + F.col("_coff")).alias("_off")))
+    same = [F.col(n).eqNullSafe(F.col(f"{n}_of")) for n in names]
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = numbered.join(offsets, names).withColumn(
+    out = numbered.join(offsets, reduce(and_, same)).withColumn(
         id_col, (start_col + F.col("_off") + F.col("_rn") - 1).cast("long"))
-    return out.drop(*names, "_rn", "_off")
+    return out.drop(*names, *[f"{n}_of" for n in names], "_rn", "_off")

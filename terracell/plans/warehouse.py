@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracell.operators.scratch import Scratch
 from terracell.functions import geometry as GM
 from terracell.functions.parsing import parse_decimal, parse_iso_date
 from terracell.operators import clean as C
@@ -90,8 +91,11 @@ def run_build_observations(spark: SparkSession, data_dir: str, out_dir: str) ->
     loadable = dated.join(cells, "grid_id", "left_semi").unionByName(dated.where(F.col("grid_id").isNull()))
     keyed = assign_serial_ids(loadable, ["source", "line_no"],
                               [F.col("source"), F.floor(F.col("line_no") / LINE_BLOCK)], "obs_id")
-    table = sinks.replace_table(keyed.select(*OBS_COLUMNS), f"{out_dir}/observations", partition_by=["year"])
-    check_primary_key(table, ["obs_id"], "observation fact")
+    staged = Scratch(spark, "observations")
+    loaded = staged.save(keyed.select(*OBS_COLUMNS), "checked")
+    check_primary_key(loaded, ["obs_id"], "observation fact")  # a failed check leaves the old table as it is
+    table = sinks.replace_table(loaded, f"{out_dir}/observations", partition_by=["year"])
+    staged.drop("checked")
     return table.select(*OBS_COLUMNS)
 
 
@@ -237,10 +241,13 @@ def run_build_linked_events(spark: SparkSession, data_dir: str, table_path: str)
     points = place_points(spark, data_dir)
     cells = grid_cells(read_table(spark, data_dir, "env_panel"))
     events = linked_events(points, cells)
+    staged = Scratch(spark, "events")
+    events = staged.save(events, "checked")
+    if orphan_rows(events, cells, ["grid_id"]).limit(1).count():
+        raise KeyViolation("events reference cells missing from the grid")
     written = sinks.replace_table(events, table_path)
+    staged.drop("checked")
     _report_unlinked(points, written)
-    if orphan_rows(written, cells, ["grid_id"]).limit(1).count():
-        raise KeyViolation("events reference cells missing from the grid")
     return written.select(*EVENT_COLUMNS)
 
 
@@ -294,3 +301,28 @@ def assign_rank(df: DataFrame) -> DataFrame:
     keyed = assign_serial_ids(df, [F.col("events").desc(), "grid_id"],
                               [-F.col("events"), F.substring("grid_id", 1, 6)], "rank")
     return keyed.select("grid_id", "events", "mean_lst", F.col("rank").cast("int"))
+
+
+def overlapping_boxes(cells: DataFrame, side: float = 0.05) -> DataFrame:
+    """Pairs of cells whose boxes share an interior, with the shared area; found through buckets of ``side`` degrees.
+
+    A box is listed in every bucket it touches; a pair is reported in the bucket that holds the lower left corner of
+    its overlap, so it appears once.
+    """
+    tile = lambda c: F.floor(F.col(c) / side)
+    spread = (cells.select("grid_id", "min_lon", "min_lat", "max_lon", "max_lat")
+              .withColumn("bx", F.explode(F.sequence(tile("min_lon"), tile("max_lon"))))
+              .withColumn("by", F.explode(F.sequence(tile("min_lat"), tile("max_lat")))))
+    a, b = spread.alias("a"), spread.alias("b")
+    low = {c: F.greatest(F.col(f"a.min_{c}"), F.col(f"b.min_{c}")) for c in ("lon", "lat")}
+    high = {c: F.least(F.col(f"a.max_{c}"), F.col(f"b.max_{c}")) for c in ("lon", "lat")}
+    return (a.join(b, (F.col("a.bx") == F.col("b.bx")) & (F.col("a.by") == F.col("b.by")) & (F.col("a.grid_id") < F.col("b.grid_id")))
+            .where((high["lon"] > low["lon"]) & (high["lat"] > low["lat"]))
+            .where((F.floor(low["lon"] / side) == F.col("a.bx")) & (F.floor(low["lat"] / side) == F.col("a.by")))
+            .select(F.col("a.grid_id").alias("grid_a"), F.col("b.grid_id").alias("grid_b"),
+                    ((high["lon"] - low["lon"]) * (high["lat"] - low["lat"])).alias("overlap_area")))
+
+
+def grid_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the merged grid that overlap, so that a point can lie in both."""
+    return overlapping_boxes(append_grid_master(spark, data_dir))

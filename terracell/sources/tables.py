@@ -7,6 +7,8 @@ schema and trim column names, so downstream code addresses columns by stable nam
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terracell.sources.schemas import TABLES
 
@@ -22,11 +24,15 @@ def trim_headers(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one landed table with its declared schema."""
-    reader = spark.read
-    if name in TABLES:
-        reader = reader.schema(TABLES[name])
-    return trim_headers(reader.parquet(table_path(data_dir, name)))
+    """Scan one landed table; its columns, by their trimmed names, take the declared order and types."""
+    df = trim_headers(spark.read.parquet(table_path(data_dir, name)))
+    if name not in TABLES:
+        return df
+    schema = T._parse_datatype_string(TABLES[name]) if isinstance(TABLES[name], str) else TABLES[name]
+    absent = [f.name for f in schema if f.name not in df.columns]
+    if absent:
+        raise ValueError(f"{name} lacks the columns {', '.join(absent)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
