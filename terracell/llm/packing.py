@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END = 1
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 400_000
+MARK = "\0"
 #: Characters that Python takes for white space and the tokenizer does not, and those that lower-case by context.
 ODD_SPACE, ODD_CASE = re.compile("[\x1c-\x1f]"), re.compile("[Σİ]")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -32,6 +34,18 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenize words in long lines, told apart by a mark that none of them holds."""
+        for low in range(0, len(words), 1024):
+            part = words[low:low + 1024]
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)).tolist()
+            data, at = ids.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self.known[word] = data[4 * at:4 * end]
+                at = end + 1
 
     def encode(self, texts: list[str]) -> list[bytes]:
         plain = lambda found: np.array(found.ids, dtype="<u4").tobytes()
@@ -41,13 +55,21 @@ class WordTokenizer:
         new = list(set().union(*(w for w in words if w)) - self.known.keys())
         # A full stop or comma after a letter is a token of its own.
         split = [w for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()]
-        need = list({*new, *(w[:-1] for w in split), ".", ","} - {*split} - self.known.keys())
-        self.known.update(zip(need, map(plain, self.tokenizer.encode_batch_fast(need, add_special_tokens=False))))
+        need = {*new, *(w[:-1] for w in split), ".", ","} - {*split} - self.known.keys()
+        alone = [w for w in need if MARK in w] if len(self.mark) == 1 else list(need)
+        self.known.update((w, plain(self.tokenizer.encode(w, add_special_tokens=False))) for w in alone)
+        self.learn(list(need.difference(alone)))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in split)
         return [b"".join(map(self.known.__getitem__, w)) if w is not None
                 else plain(self.tokenizer.encode(t, add_special_tokens=False)) for t, w in zip(texts, words)]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps the words it knows from one task to the next."""
+    return WordTokenizer(definition)
+
+
 class Index:
     """A BM25 inverted index over the tokens of one shard's documents."""
 
@@ -111,7 +133,7 @@ def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, i
         number += 1
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, shard_bytes: int = 16 << 20) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, shard_bytes: int = 8 << 20) -> DataFrame:
     """Pieces of documents and their places in windows of ``window`` tokens.
 
     A document's tokens are those of its text (none if missing) and an end mark, id 1. Per piece: ``doc_id``,
@@ -127,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, ids, docs_here = None, [], []
         for batch in batches:
-            encoder = encoder or WordTokenizer(definition.value)
+            encoder = encoder or word_tokenizer(definition.value)
             ids += batch.column(0).to_pylist()
             for low in range(0, batch.num_rows, 256):
                 docs_here += [np.append(np.frombuffer(x, dtype="<u4"), np.array([END], dtype="<u4"))
@@ -135,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
         base, out = TaskContext.get().partitionId() << 32, []
         for doc, start, length, number, offset in pack(docs_here, window):
             out.append((ids[doc], start, length, docs_here[doc][start:start + length].tobytes(), len(docs_here[doc]), base + number, offset))
-            if len(out) == 4096:
+            if len(out) == 512:
                 yield batch_of(out)
                 out = []
         if out:
