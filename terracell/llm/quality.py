@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 BLOCK = 8
 LAGS = range(1, 33)
 REPEAT_BLOCKS = 4
-SLICE_BLOCKS = 1 << 16
+SLICE_BLOCKS = 1 << 14
+GROUP = 128
 
 
 def encode_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +191,8 @@ def quality_score(net: QualityNetwork, text: Column | str) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(net.predict(texts.tolist()))
+            groups = [net.predict(texts[low:low + GROUP].tolist()) for low in range(0, len(texts), GROUP)]
+            yield pd.Series(np.concatenate(groups) if groups else [], dtype="float64")
 
     return score(text)
 
