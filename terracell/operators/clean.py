@@ -34,7 +34,7 @@ def parse_panel(raw: DataFrame) -> DataFrame:
     """Read exported text as typed values: measures as numbers, ``date`` as ``obs_date`` (NULL when invalid)."""
     cols = [F.col(c) for c in raw.columns if c not in MEASURES and c != "date"]
     return raw.select(*cols, parse_iso_date(F.col("date")).alias("obs_date"),
-                      *[parse_decimal(F.col(m)).alias(m) for m in MEASURES])
+                      *[parse_decimal(F.col(m)).alias(m) for m in MEASURES if m in raw.columns])
 
 
 def mask_rule(measure: str, value):
@@ -149,46 +149,42 @@ def fill_with_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str
 
 
 def clean_panel_frame(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The cleaned panel with audit flags.
-
-    Output: the panel columns (``PANEL_OUTPUT``) plus, per measure, ``_masked_<m>`` (a rule removed a parsed
-    value) and ``_missing_<m>`` (missing after masking). Select ``PANEL_OUTPUT`` for the plain table.
-    """
-    masked = mask_panel(parse_panel(_needed(raw)), measures)
-    masked = masked.withColumns({f"_missing_{m}": F.col(m).isNull() for m in measures})
-    interpolated = materialize(interpolate_positional(masked, ["source", "grid_id"], measures))
+    """The panel with the given measures masked and gap-filled; other measures are left out."""
+    interpolated = materialize(interpolated_panel(raw, measures))
     seasonal = fill_with_medians(interpolated, ["source", "month"], measures)
     return fill_with_medians(seasonal, ["source"], measures)
 
 
-def _needed(raw: DataFrame) -> DataFrame:
-    """Only the raw columns the cleaned panel carries (wide text such as GeoJSON never enters the shuffles)."""
-    keep = [c for c in PANEL_OUTPUT if c != "obs_date"] + ["date"]
-    return raw.select(*[c for c in keep if c in raw.columns])
+def masked_panel(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The parsed and masked panel with only the columns that cleaning needs (wide text never enters the shuffles)."""
+    other = [c for c in PANEL_OUTPUT if c not in MEASURES and c != "obs_date"]
+    return mask_panel(parse_panel(raw.select(*[c for c in [*other, *measures, "date"] if c in raw.columns])), measures)
 
 
 def interpolated_panel(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Masked and interpolated panel, before any median fill."""
-    masked = mask_panel(parse_panel(_needed(raw)), measures)
+    masked = masked_panel(raw, measures).drop(*[f"_masked_{m}" for m in measures])
     return interpolate_positional(masked, ["source", "grid_id"], measures)
 
 
-def clean_panel(raw: DataFrame) -> DataFrame:
-    """The cleaned panel: one row per raw row, every measure masked and gap-filled."""
-    return clean_panel_frame(raw).select(*PANEL_OUTPUT)
+def clean_panel(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The cleaned panel: one row per raw row, with each of the given measures masked and gap-filled."""
+    return clean_panel_frame(raw, measures).select(*[c for c in PANEL_OUTPUT if c not in MEASURES or c in measures])
 
 
-def imputation_report(cleaned_frame: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Per source and measure: rows, masked values, missing before and after filling, values imputed."""
+def imputation_report(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Per source and measure: rows, masked values, missing before and after filling, values imputed.
+
+    One pass over the raw panel is enough: the last filling step gives every row its source's median, so a value
+    stays missing only where the whole source has none, or where the row names no source.
+    """
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     for m in measures:
-        aggs += [F.count_if(F.col(f"_masked_{m}")).alias(f"{m}__masked"),
-                 F.count_if(F.col(f"_missing_{m}")).alias(f"{m}__missing_before"),
-                 F.count_if(F.col(m).isNull()).alias(f"{m}__final_missing")]
-    per_source = cleaned_frame.groupBy("source").agg(*aggs)
-    stack = ", ".join(f"'{m}', `{m}__masked`, `{m}__missing_before`, `{m}__final_missing`" for m in measures)
-    long = per_source.selectExpr(
-        "source", "total_rows",
-        f"stack({len(measures)}, {stack}) as (measure, masked, missing_before, final_missing)")
-    return long.select("source", "measure", "total_rows", "masked", "missing_before",
-                       (F.col("missing_before") - F.col("final_missing")).alias("imputed"), "final_missing")
+        aggs.append(F.struct(F.lit(m).alias("measure"), F.count_if(F.col(f"_masked_{m}")).alias("masked"),
+                             F.count_if(F.col(m).isNull()).alias("missing_before")).alias(m))
+    counts = masked_panel(raw, measures).groupBy("source").agg(*aggs)
+    long = counts.select("source", "total_rows", F.inline(F.array(*measures)))
+    unfilled = F.col("source").isNull() | (F.col("missing_before") == F.col("total_rows"))
+    return (long.withColumn("final_missing", F.when(unfilled, F.col("missing_before")).otherwise(F.lit(0)))
+            .select("source", "measure", "total_rows", "masked", "missing_before",
+                    (F.col("missing_before") - F.col("final_missing")).alias("imputed"), "final_missing"))

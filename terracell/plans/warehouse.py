@@ -290,7 +290,7 @@ def cell_event_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     points = place_points(spark, data_dir).select("place_id", "lon", "lat")
     pairs = link_places(points, grid_cells(raw))
     events = pairs.groupBy("grid_id").agg(F.count(F.lit(1)).alias("events"))
-    lst = (C.clean_panel(raw).where(F.col("grid_id").isNotNull()).groupBy("grid_id")
+    lst = (C.clean_panel(raw, ["lst_celsius"]).where(F.col("grid_id").isNotNull()).groupBy("grid_id")
            .agg(F.avg("lst_celsius").alias("mean_lst")))
     ranked = events.join(lst, "grid_id", "left")
     return assign_rank(ranked)

@@ -79,8 +79,39 @@ def test_seasonal_then_source_median(spark):
     assert [r[0] for r in out] == [10.0, 20.0, 15.0, 15.0]
 
 
-def test_imputation_report_laws(spark, data_root):
-    rep = C.imputation_report(C.clean_panel_frame(read_table(spark, f"{data_root}/odd", "env_panel"))).collect()
+def test_imputation_report_counts_what_cleaning_does(spark, data_root):
+    path = f"{data_root}/odd"
+    raw = pd.read_parquet(f"{path}/env_panel.parquet")
+    before, after = R.masked_panel(raw), R.clean(raw)
+    rep = C.imputation_report(read_table(spark, path, "env_panel")).collect()
+    assert len(rep) == raw["source"].nunique(dropna=False) * len(R.MEASURES)
     for r in rep:
-        assert 0 <= r["masked"] <= r["missing_before"] <= r["total_rows"]
-        assert r["imputed"] == r["missing_before"] - r["final_missing"]
+        own = before[before["source"] == r.source]
+        final = after[after["source"] == r.source][r.measure].isna().sum()
+        expected = (len(own), own[f"masked_{r.measure}"].sum(), own[f"missing_{r.measure}"].sum())
+        assert (r.total_rows, r.masked, r.missing_before) == expected
+        assert (r.final_missing, r.imputed) == (final, r.missing_before - final)
+
+
+def test_imputation_report_of_a_source_without_values(spark):
+    rows = [("s", "1", "-999"), ("s", "x", None), ("t", None, "3"), (None, "1", "2"), (None, None, "2")]
+    raw = spark.createDataFrame(rows, "source string, ndvi string, ndwi string")
+    rep = C.imputation_report(raw.withColumn("date", F.lit(None).cast("string")), ["ndvi", "ndwi"]).collect()
+    found = {(r.source, r.measure): (r.total_rows, r.masked, r.missing_before, r.imputed, r.final_missing) for r in rep}
+    assert found == {("s", "ndvi"): (2, 0, 1, 1, 0), ("s", "ndwi"): (2, 1, 2, 0, 2), ("t", "ndvi"): (1, 0, 1, 0, 1),
+                     ("t", "ndwi"): (1, 0, 0, 0, 0), (None, "ndvi"): (2, 0, 1, 0, 1), (None, "ndwi"): (2, 0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("accuracy", [100, 10_000])
+def test_exact_quantiles_of_large_and_tied_groups(spark, accuracy):
+    rng = np.random.default_rng(3)
+    groups = {"even": rng.normal(size=5000), "tied": np.round(rng.exponential(size=4001), 1), "one": np.array([2.0]),
+              "equal": np.full(900, 7.0), None: rng.integers(0, 9, 303).astype(float), "few": np.array([3.0, 1.0, 2.0])}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("none", None)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["k", "v"]).astype({"k": object}), "k string, v double").where("not isnan(v)")
+    probs = {"low": 0.0, "q25": 0.25, "mid": 0.5, "q75": 0.75, "top": 1.0}
+    out = {r.k: r for r in exact_quantiles(df, ["k"], "v", probs, accuracy).collect()}
+    assert out.keys() == groups.keys()
+    for k, values in groups.items():
+        assert out[k].n == len(values)
+        assert [out[k][name] for name in probs] == pytest.approx(list(np.percentile(values, [100 * p for p in probs.values()])), abs=1e-12)
