@@ -12,16 +12,17 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 END = 1
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 MARK = "\0"
 #: Characters that Python takes for white space and the tokenizer does not, and those that lower-case by context.
 ODD_SPACE, ODD_CASE = re.compile("[\x1c-\x1f]"), re.compile("[Σİ]")
@@ -35,6 +36,24 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        # Lower-case letters alone are never split or rewritten, so they can go to the merges directly.
+        self.merges = Tokenizer.from_str(definition)
+        self.merges.normalizer = None
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.merges.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Tokenize lower-case words of letters in long lines, told apart by the tokens that close a word."""
+        for low in range(0, len(words), 1024):
+            part = words[low:low + 1024]
+            ids = np.array(self.merges.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
+            data, at = ids.tobytes(), 0
+            for word, end in zip(part, (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), strict=True):
+                self.known[word] = data[at:end]
+                at = end
 
     def learn(self, words: list[str]) -> None:
         """Tokenize words in long lines, told apart by a mark that none of them holds."""
@@ -56,9 +75,11 @@ class WordTokenizer:
         # A full stop or comma after a letter is a token of its own.
         split = [w for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()]
         need = {*new, *(w[:-1] for w in split), ".", ","} - {*split} - self.known.keys()
-        alone = [w for w in need if MARK in w] if len(self.mark) == 1 else list(need)
+        alone = [w for w in need if MARK in w or len(self.mark) != 1]
         self.known.update((w, plain(self.tokenizer.encode(w, add_special_tokens=False))) for w in alone)
-        self.learn(list(need.difference(alone)))
+        letters = [w for w in need if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
+        self.learn_letters(letters)
+        self.learn(list(need.difference(alone, letters)))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in split)
         return [b"".join(map(self.known.__getitem__, w)) if w is not None
                 else plain(self.tokenizer.encode(t, add_special_tokens=False)) for t, w in zip(texts, words)]
