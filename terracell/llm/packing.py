@@ -71,10 +71,10 @@ class WordTokenizer:
         words = [None if ODD_SPACE.search(t) else (t if ODD_CASE.search(t) else t.lower()).split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*(w for w in words if w)) - self.known.keys())
+        new = set().union(*(w for w in words if w)).difference(self.known)
         # A full stop or comma after a letter is a token of its own.
         split = [w for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()]
-        need = {*new, *(w[:-1] for w in split), ".", ","} - {*split} - self.known.keys()
+        need = {*new, *(w[:-1] for w in split), ".", ","}.difference(split).difference(self.known)
         alone = [w for w in need if MARK in w or len(self.mark) != 1]
         self.known.update((w, plain(self.tokenizer.encode(w, add_special_tokens=False))) for w in alone)
         letters = [w for w in need if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
