@@ -76,16 +76,20 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, the last time cut to the words taken.
 
     Rows keep all columns of ``docs``; ``n_chars``, where there is one, follows the cut text. Documents without
-    words stay out.
+    words stay out. Rows that agree in id, source and number of words, such as those without an id, share out what
+    the mix takes of them one by one, so that each counts once.
     """
-    sizes = mix.where(F.col("taken") > 0).groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(
-        F.max("taken").alias("_taken"))
-    words = word_count(F.col("text"))
+    # Within a structure, missing values are equal.
+    same = F.struct("doc_id", "source", "_size")
+    shares = (mix.withColumnRenamed("size", "_size").groupBy(same.alias("_its"), F.col("taken").alias("_taken")).agg(F.count("*").alias("_rows"))
+              .withColumn("_upto", F.sum("_rows").over(Window.partitionBy("_its").orderBy(F.desc("_taken")))).where("_taken > 0"))
     times = F.transform(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size"))),
                         lambda i: F.least(F.col("_size"), F.col("_taken") - (i - 1) * F.col("_size")))
     first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_words"), F.lit("}+"))
     cut = F.regexp_substr(F.col("text"), first_words)
-    out = (docs.join(sizes, (F.col("doc_id") == F.col("_id")) & (words == F.col("_size")))
+    out = (docs.withColumn("_size", word_count(F.col("text"))).where("_size > 0").withColumn("_same", same)
+           .withColumn("_turn", F.row_number().over(Window.partitionBy("_same").orderBy(F.xxhash64("text"))))
+           .join(shares, (F.col("_same") == F.col("_its")) & (F.col("_turn") <= F.col("_upto")) & (F.col("_turn") > F.col("_upto") - F.col("_rows")))
            .withColumn("_words", F.explode(times))
            .withColumn("text", F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text"))))
     if "n_chars" in docs.columns:

@@ -74,3 +74,15 @@ def test_empty_and_repeated_rows(spark):
     twice = spark.createDataFrame([(1, "a b c", "s", 5)] * 2 + [(None, "d", "s", 1)], SCHEMA)
     rows = mix_sources(twice).collect()
     assert len(rows) == 3 and abs(sum(r.taken for r in rows) - 1.5 * 7) <= 0.5
+
+
+def test_rows_without_an_id_stay_in_the_mixed_corpus(spark):
+    texts = [f"{name} {i} of the rows without id" for i in range(6) for name in ("first", "second")]
+    rows = [(None, t, s, None) for t in texts for s in ("a", None)] + [(1, "a b c", "a", 5)] * 3
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mix = mix_sources(docs, weights=(1, 1), share=1.3)
+    out = apply_mix(docs, mix).collect()
+    for source in ("a", None):
+        taken = sum(r.taken for r in mix.collect() if r.source == source)
+        assert sum(len(r.text.split()) for r in out if r.source == source) == taken
+    assert {r.text for r in out if r.doc_id is None} >= set(texts)
