@@ -1,8 +1,9 @@
 """Packing tokenized documents into fixed windows together with lexically similar ones.
 
-Documents are spread over shards of bounded size by a hash. Each shard tokenizes its documents and builds a BM25
-inverted index over them. A seed document opens a window and asks the index for its nearest unused neighbours, which
-fill the window greedily; what does not fit opens the next one. When a shard runs out, its last windows shrink
+Documents are tokenized first, and the documents that hold each token are counted over the whole corpus. Sorted by their
+strongest tokens under BM25, which are frequent in them and rare elsewhere, documents on one subject come to the same
+shard of bounded size. Each shard builds an inverted index. A seed document opens a window and asks the index for its
+nearest unused neighbours, again and again until the window is full; what does not fit opens the next one. When a shard runs out, its last windows shrink
 to powers of two, so no window needs padding.
 """
 
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from terracell.operators.scratch import Scratch
+
 END = 1
 KNOWN_WORDS = 800_000
 MARK = "\0"
@@ -91,18 +94,40 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+class Statistics:
+    """What BM25 knows of a corpus: how many documents hold each token, how many there are and their mean length."""
+
+    def __init__(self, spread: np.ndarray, documents: int, mean: float, k1: float = 1.2, b: float = 0.75):
+        self.spread, self.mean, self.k1, self.b = spread, mean, k1, b
+        self.rarity = np.log1p((documents - spread + 0.5) / (spread + 0.5))
+
+    @classmethod
+    def of(cls, docs: list[np.ndarray]) -> Statistics:
+        spread = np.bincount(np.concatenate([np.unique(d) for d in docs]))
+        return cls(spread, len(docs), sum(map(len, docs)) / len(docs))
+
+    def weights(self, term: np.ndarray, count: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        return (self.rarity[term] * count * (self.k1 + 1) / (count + self.k1 * (1 - self.b + self.b * size / self.mean))).astype(np.float32)
+
+    def place(self, doc: np.ndarray) -> int:
+        """The document's three strongest tokens among those it shares with others, as one number."""
+        term, count = np.unique(doc, return_counts=True)
+        weight = np.where(self.spread[term] > 1, self.weights(term, count, len(doc)), 0)
+        first, second, third = [*term[np.argsort(-weight, kind="stable")[:3]].tolist(), 0, 0, 0][:3]
+        return first << 42 | second << 21 | third
+
+
 class Index:
     """A BM25 inverted index over the tokens of one shard's documents."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, docs: list[np.ndarray], corpus: Statistics):
         terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs))
         owner = np.repeat(np.arange(len(docs)), [len(t) for t in terms])
         term, count = np.concatenate(terms), np.concatenate(counts)
         size = np.array([len(d) for d in docs])
+        weight = corpus.weights(term, count, size[owner])
         used, term = np.unique(term, return_inverse=True)
         spread = np.bincount(term, minlength=len(used))
-        rarity = np.log1p((len(docs) - spread + 0.5) / (spread + 0.5))
-        weight = (rarity[term] * count * (k1 + 1) / (count + k1 * (1 - b + b * size[owner] / size.mean()))).astype(np.float32)
         order = np.argsort(term, kind="stable")
         self.first = np.append(0, np.cumsum(spread))
         self.owner, self.weight = owner[order], weight[order]
@@ -122,26 +147,28 @@ class Index:
         return near[np.lexsort((near, -score[near]))]
 
 
-def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Pieces ``(document, start, length, window number, offset)`` that cover every token once."""
+def pack(docs: list[np.ndarray], window: int, corpus: Statistics | None = None) -> Iterator[tuple[int, int, int, int, int]]:
+    """Pieces ``(document, start, length, window number, offset)`` that cover every token once.
+
+    Without the statistics of a larger ``corpus``, those of ``docs`` count.
+    """
     if not docs:
         return
-    index, free = Index(docs), np.ones(len(docs), dtype=bool)
+    index, free = Index(docs, corpus or Statistics.of(docs)), np.ones(len(docs), dtype=bool)
     left, following, rest, number = sum(map(len, docs)), 0, None, 0
     while left:
         room = size = min(window, 1 << (left.bit_length() - 1))
         queue: Iterator[int] = iter(())
-        searched = False
         while room:
             if rest is None:
                 doc = next(queue, None)
-                if doc is None and room < size and not searched:
-                    queue, searched = iter(index.neighbours(seed, free).tolist()), True
-                    continue
-                if doc is None:
+                if doc is None and room < size:
+                    queue = iter(index.neighbours(seed, free).tolist())
+                    doc = next(queue, None)
+                if doc is None:  # nothing like the seed is left, so the next document is the new one
                     while not free[following]:
                         following += 1
-                    doc = following
+                    doc = seed = following
                 free[doc], rest = False, (doc, 0)
             doc, start = rest
             if room == size:
@@ -164,19 +191,36 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("_order", F.xxhash64("doc_id", "text"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.array([END], dtype="<u4").tobytes()
+        for batch in batches:
+            encoder = word_tokenizer(definition.value)
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                found = [x + end for x in encoder.encode(part.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "tokens"])
+
+    tokens = Scratch(docs.sparkSession, "packing").save(rows.mapInArrow(tokenize, "doc_id long, tokens binary"), "tokens")
+    corpus = corpus_statistics(tokens)
+    if corpus is None:
+        return docs.sparkSession.createDataFrame([], PIECES)
+    total = tokens.agg(F.sum(F.octet_length("tokens"))).first()[0]
+    known = docs.sparkSession.sparkContext.broadcast(corpus)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [known.value.place(np.frombuffer(x, dtype="<u4")) for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())], names=["doc_id", "tokens", "place"])
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, docs_here = None, [], []
+        ids, docs_here = [], []
         for batch in batches:
-            encoder = encoder or word_tokenizer(definition.value)
             ids += batch.column(0).to_pylist()
-            for low in range(0, batch.num_rows, 256):
-                docs_here += [np.append(np.frombuffer(x, dtype="<u4"), np.array([END], dtype="<u4"))
-                              for x in encoder.encode(batch.column(1).slice(low, 256).to_pylist())]
+            docs_here += [np.frombuffer(x, dtype="<u4") for x in batch.column(1).to_pylist()]
         base, out = TaskContext.get().partitionId() << 32, []
-        for doc, start, length, number, offset in pack(docs_here, window):
+        for doc, start, length, number, offset in pack(docs_here, window, known.value):
             out.append((ids[doc], start, length, docs_here[doc][start:start + length].tobytes(), len(docs_here[doc]), base + number, offset))
             if len(out) == 512:
                 yield batch_of(out)
@@ -184,8 +228,33 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
         if out:
             yield batch_of(out)
 
-    return (rows.repartition(total // shard_bytes + 1, "_order").sortWithinPartitions("_order", "doc_id")
-            .select("doc_id", "text").mapInArrow(shard, PIECES))
+    placed = tokens.mapInArrow(place, "doc_id long, tokens binary, place long").withColumn("_order", F.xxhash64("doc_id", "tokens"))
+    return (placed.repartitionByRange(total // shard_bytes + 1, "place", "_order").sortWithinPartitions("place", "_order", "doc_id")
+            .select("doc_id", "tokens").mapInArrow(shard, PIECES))
+
+
+def corpus_statistics(tokens: DataFrame) -> Statistics | None:
+    """Counts over all documents' ``tokens``; none without documents."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, documents, length = np.zeros(1, dtype=np.int64), 0, 0
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                docs = [np.frombuffer(x, dtype="<u4") for x in batch.column(0).slice(low, 256).to_pylist()]
+                new = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=len(found))
+                new[:len(found)] += found
+                found, documents, length = new, documents + len(docs), length + sum(map(len, docs))
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, [-1, -2])), pa.array(np.append(found[terms], [documents, length]))],
+                                         names=["term", "n"])
+
+    counts = {r.term: r.n for r in tokens.select("tokens").mapInArrow(spread, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
+    documents, length = counts.pop(-1, 0), counts.pop(-2, 0)
+    if not documents:
+        return None
+    found = np.zeros(max(counts) + 1, dtype=np.int64)
+    found[list(counts)] = list(counts.values())
+    return Statistics(found, documents, length / documents)
 
 
 def batch_of(rows: list[tuple]) -> pa.RecordBatch:

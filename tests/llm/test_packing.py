@@ -44,6 +44,32 @@ def test_similar_documents_share_windows():
     assert np.mean([len(t) for t in windows.values()]) < 2
 
 
+def test_windows_of_short_documents_keep_to_one_subject():
+    rng = np.random.default_rng(4)
+    docs = [rng.choice(np.arange(100 * (i % 8) + 2, 100 * (i % 8) + 22), 8).astype("<u4") for i in range(1600)]
+    windows = {}
+    for doc, _, _, window, _ in pack(docs, 512):
+        windows.setdefault(window, []).append(doc % 8)
+    assert np.mean([max(np.bincount(w)) / len(w) for w in windows.values()]) > 0.85
+
+
+def test_similar_documents_meet_across_shards(spark):
+    subjects = ["volcano lava crater", "violin sonata orchestra", "penguin iceberg antarctic", "mortgage lender interest",
+                "chess bishop gambit", "enzyme protein molecule", "cathedral gothic bishopric", "tractor harvest wheat"]
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.permutation(subjects[i % 8].split() * 6 + ["the", "and", "of", "in"] * 5)) for i in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    windows = {}
+    for r in pack_documents(docs, PATH, window=512, shard_bytes=16_000).collect():
+        windows.setdefault(r.sequence_id, []).append(r.doc_id % 8)
+    assert len({w >> 32 for w in windows}) > 4
+    # With a shard for every 100 documents or so, a subject has to stay in few of them.
+    shards = {}
+    for w, members in windows.items():
+        shards.setdefault(w >> 32, set()).update(members)
+    assert np.mean([len(s) for s in shards.values()]) < 4
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (2, "", "x"), (None, "some words here", "x"), (5, "long text " * 3000, "x")],
                                  "doc_id long, text string, ids string")
