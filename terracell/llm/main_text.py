@@ -2,7 +2,8 @@
 
 Every text block passes points for its length and commas to the elements around it, fewer with each level; an
 element's points shrink by the share of its text that is links. The best element and those of its siblings that
-score alike hold the article. Menus, headers, footers, sidebars, notices, adverts, forms, reader comments,
+score alike hold the article. Without an ``article`` element, so does what stands beside them, up to the element that
+also holds the title, except for links. Menus, headers, footers, sidebars, notices, adverts, forms, reader comments,
 scripts and styles never count, wherever they stand.
 """
 
@@ -146,7 +147,15 @@ def main_text(html: str | None) -> str:
             best = node
         node = node.parent
     kept = {best} | {e for e in scored if e.parent is best.parent and e.parent is not None and worth[e] >= max(3, 0.2 * worth[best])}
+    around: set[Element] = set()
+    if best.tag != "article":
+        top = best.parent or best
+        titles = [e for e, _ in blocks if e.tag == "h1"]
+        while titles and top.parent is not None and not any(e.within({top}) for e in titles):
+            top = top.parent
+        around = {top}
     return "\n".join(text for element, text in blocks if element.within(kept)
+                     or element.within(around) and element.linked < 0.5 * element.chars
                      or element.parent is best.parent and element.tag == "p" and len(text) >= 80 and element.linked < 0.25 * len(text))
 
 

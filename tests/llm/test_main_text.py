@@ -27,6 +27,15 @@ def test_article_in_sections_stays_whole():
     assert main_text(page).count("Part") == 4 and main_text(page).count("\n") == 7
 
 
+def test_title_and_short_blocks_beside_the_container_stay():
+    links = '<ul><li><a href="/a">Another story to read</a><li><a href="/b">And one more</a></ul>'
+    inner = f"<div><p>{BODY}</p><p>{BODY}</p><p>{BODY}</p></div>"
+    expected = ["Flood", "A short intro.", *[BODY.strip()] * 3, "Brief end."]
+    for page in (f"<div><h1>Flood</h1><p>A short intro.</p>{inner}<section><p>Brief end.</p></section>{links}</div>",
+                 f"<body>{links}<div><h1>Flood</h1></div><div>A short intro.</div><div>{inner}</div><div>Brief end.</div></body>"):
+        assert main_text(page).split("\n") == expected
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<html><body></body></html>") == ""
     assert main_text("just text, no tags") == "just text, no tags"
