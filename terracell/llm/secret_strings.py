@@ -27,6 +27,10 @@ SENSITIVE = ("password", "passwd", "passphrase", "secret", "token", "api_key", "
              "private key", "credential", "bearer", "authorization")
 CUE = re.compile("|".join(SENSITIVE), re.I)
 STRING = re.compile(r"[A-Za-z0-9+/_=.~$!%*#@-]{12,}")
+#: What stands between the words "private key" and the key itself, and one more line of a string that is broken into lines.
+HEAD = re.compile(r"(?:\x20BLOCK)?-----(?:(?:\s|\\[rn])*[A-Za-z-]+:\x20[^\n\\]*(?:\n|(?:\\r)?\\n))*(?:\s|\\[rn])*", re.I)
+LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*([A-Za-z0-9+/=]+)(?=[\x20\t]*(?:[\r\n\\]|\Z))")
+CLOSING = re.compile(r"[\x20\t\r\n]*(?:\\[rn])*[\x20\t]*(?:=[A-Za-z0-9+/]{4}\s*)?-----END")
 #: Identifiers and formats that are common in code and configuration, for priming the compressor.
 IDENTIFIERS = b"""abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 00000000 xxxxxxxx 12345678 changeme example
 example.com localhost 127.0.0.1 http:// https:// www. .json .yaml .html config default settings environment variable
@@ -45,11 +49,22 @@ def novelty(candidate: str, around: str) -> float:
     return (len(pack.compress(data)) - len(pack.compress(b""))) / max(len(data), 1)
 
 
+def block_end(text: str, start: int, end: int) -> int:
+    """Where a string ends that goes on over directly following lines, of equal length but for the last."""
+    width = end - start
+    while (line := LINE.match(text, end)) and len(line[1]) <= width:
+        if len(line[1]) < width - 1 and not CLOSING.match(text, line.end()) and not line[1].endswith("="):
+            break
+        end = line.end()
+    return end
+
+
 def find_secrets(text: str, reach: int = 48, context: int = 512, least: float = 0.7) -> list[tuple[int, int, str]]:
     """Spans ``(start, end, kind)`` in code points, by start and then kind.
 
     ``novel`` spans follow a sensitive word within ``reach`` characters, mix letters and digits, overlap no other
-    span and have a novelty of ``least`` or more against ``context`` characters on either side.
+    span and have a novelty of ``least`` or more against ``context`` characters on either side. A string that is broken
+    into lines, such as a private key, is one span.
     """
     spans: list[tuple[int, int, str]] = []
     lower = text.lower()
@@ -63,8 +78,12 @@ def find_secrets(text: str, reach: int = 48, context: int = 512, least: float =
         known = sorted(s[:2] for s in spans)
         done = 0
         for cue in CUE.finditer(text):
-            for m in STRING.finditer(text, max(cue.end(), done), cue.end() + reach):
-                end = STRING.match(text, m.start()).end()
+            head = HEAD.match(text, cue.end())
+            first = head.end() if head else cue.end()
+            for m in STRING.finditer(text, max(first, done), first + reach):
+                if m.start() < done:
+                    continue
+                end = block_end(text, m.start(), STRING.match(text, m.start()).end())
                 value, done = text[m.start():end], end
                 if (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
                         and not any(a < end and m.start() < b for a, b in known)
