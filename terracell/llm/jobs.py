@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracell.llm import anchors, language, main_text, mixing, near_copies, neighbours, packing, personal_data, quality, secret_strings
+from terracell.llm import anchors, archive, language, main_text, mixing, near_copies, neighbours, packing, personal_data, quality, secret_strings
+
+from terracell.session import work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +69,10 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into windows of 2048 tokens; each piece's ids are given by their checksum."""
     pieces = packing.pack_documents(table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to a web archive in the work folder and list the records that are read back."""
+    folder = work_path(spark, "archives", fresh=True)
+    archive.write_archive(table(spark, data_dir, "pages"), folder)
+    return archive.read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
