@@ -184,7 +184,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = CRAWLED, min_revisi
     files = pa.schema([(name, pa.string() if name in ("temporary", "name") else pa.int64())
                        for name in ("shard", "number", "temporary", "name", "records", "bytes")])
     placed = (keyed.join(repeated, "key", "left").select(shard_of("page_id").alias("shard"), "page_id", "url", "payload", "key", "original", "copies")
-              .repartition("shard").sortWithinPartitions("shard", "page_id", "key"))
+              .repartition("shard").sortWithinPartitions("shard", "page_id", "key", "url"))
     written = scratch.save(placed.mapInArrow(write, FILES), "written")
     written.mapInArrow(publish, FILES).drop("temporary").write.json(f"{folder}/manifest")
     store.delete_dir(f"{root}/{temporary}")
