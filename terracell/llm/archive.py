@@ -155,7 +155,8 @@ def write_archive(pages: DataFrame, folder: str, date: str = CRAWLED, min_revisi
     sizes = scratch.save(keyed.select("page_id", "key", F.octet_length("payload").cast("long").alias("bytes")), "sizes")
     repeated = scratch.save(sizes.where(F.col("bytes") >= min_revisit_bytes).groupBy("key")
                             .agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1"), "repeated")
-    starts = spark.sparkContext.broadcast(shard_starts(sizes.select("page_id", "bytes"), shard_bytes, scratch))
+    first = shard_starts(sizes.select("page_id", "bytes"), shard_bytes, scratch)
+    starts = spark.sparkContext.broadcast(first)
 
     @F.pandas_udf("long")
     def shard_of(page_id: pd.Series) -> pd.Series:
@@ -184,7 +185,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = CRAWLED, min_revisi
     files = pa.schema([(name, pa.string() if name in ("temporary", "name") else pa.int64())
                        for name in ("shard", "number", "temporary", "name", "records", "bytes")])
     placed = (keyed.join(repeated, "key", "left").select(shard_of("page_id").alias("shard"), "page_id", "url", "payload", "key", "original", "copies")
-              .repartition("shard").sortWithinPartitions("shard", "page_id", "key", "url"))
+              .repartitionById(len(first) + 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "page_id", "key", "url"))
     written = scratch.save(placed.mapInArrow(write, FILES), "written")
     written.mapInArrow(publish, FILES).drop("temporary").write.json(f"{folder}/manifest")
     store.delete_dir(f"{root}/{temporary}")
