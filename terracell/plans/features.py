@@ -132,6 +132,12 @@ def zonal_landcover(spark: SparkSession, data_dir: str) -> DataFrame:
     return zonal(_grid(spark, data_dir), read_table(spark, data_dir, "landcover"))
 
 
+def crop_shares(cells: DataFrame, landcover: DataFrame) -> DataFrame:
+    """``grid_id`` and ``crop_share``, cropland's share of the pixels in the cell; cells without pixels are left out."""
+    share = F.when(F.col("class_code") == CROPLAND_CLASS, F.col("share")).otherwise(F.lit(0.0))
+    return zonal(cells, landcover).groupBy("grid_id").agg(F.sum(share).alias("crop_share"))
+
+
 def linked_event_counts(spark: SparkSession, data_dir: str, cells: DataFrame) -> DataFrame:
     from terracell.plans.warehouse import link_places, place_points
     pairs = link_places(place_points(spark, data_dir).select("place_id", "lon", "lat"), cells)
@@ -145,9 +151,7 @@ def cell_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     z = scale(roll, MEASURES, "zscore").select("grid_id", "month", *[F.col(m).alias(f"_z_{m}") for m in MEASURES])
     lagged = lags(roll, ["lst_celsius", "rainfall_mm"], [1, 12]).select(
         "grid_id", "month", F.col("lst_celsius_lag1").alias("lst_lag1"), F.col("rainfall_mm_lag12").alias("rain_lag12"))
-    zon = zonal(cells, read_table(spark, data_dir, "landcover"))
-    crop = zon.groupBy("grid_id").agg(F.sum(F.when(F.col("class_code") == CROPLAND_CLASS, F.col("share"))
-                                            .otherwise(F.lit(0.0))).alias("crop_share"))
+    crop = crop_shares(cells, read_table(spark, data_dir, "landcover"))
     terrain = cells.select("grid_id", "avg_elevation", "avg_slope")
     linked = linked_event_counts(spark, data_dir, cells)
     out = (roll.join(z, ["grid_id", "month"]).join(lagged, ["grid_id", "month"]).join(terrain, "grid_id", "left")

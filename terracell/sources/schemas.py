@@ -59,6 +59,9 @@ TABLES = {
                                _s("class_code", T.IntegerType())]),
     "warehouse_grid": T.StructType([_s("grid_id"), _s("avg_elevation", T.DoubleType()), _s("avg_slope", T.DoubleType()),
                                     _s("geom_wkt"), _s("loaded_at", T.TimestampType())]),
+    "conflict_reports": T.StructType([_s("report_id", T.LongType()), _s("reported_at", T.TimestampType()),
+                                      _s("incident_date", T.DateType()), _s("lat", T.DoubleType()), _s("lon", T.DoubleType()),
+                                      _s("species"), _s("damage"), _s("office")]),
     "taxa": T.StructType([_s("taxon_key", T.LongType()), _s("species"), _s("common_name")]),
     "admin_boundaries": T.StructType([_s("boundary_id", T.LongType()), _s("level"), _s("name"), _s("crs"),
                                       _s("geojson")]),
