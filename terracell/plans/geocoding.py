@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terracell.operators import geocode as G
+from terracell.functions.text import normalize_place
 from terracell.operators.clean import materialize
+from terracell.operators.fuzzy import similar_names
 from terracell.session import work_path
 from terracell.sources import sinks
 from terracell.sources.tables import read_table
@@ -79,3 +81,31 @@ def approx_distinct_places(spark: SparkSession, data_dir: str, lg_config_k: int
     return norm.groupBy(F.col("_d").alias("district")).agg(
         F.count(F.lit(1)).alias("places"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col("_p")), lg_config_k)).alias("distinct_places"))
+
+
+def geocode_tolerant(places: DataFrame, gazetteer: DataFrame, max_edits: int = 2, max_share: float = 0.2) -> DataFrame:
+    """Locate places whose names may be misspelt, before falling back to their range or district.
+
+    ``places`` has ``place_id`` and the normalised parts ``_p`` (place), ``_r`` and ``_d``. The ladder's queries that
+    name the place come first. Then a gazetteer name with at most ``max_edits`` typing errors, and no more than
+    ``max_share`` of the place's length, is taken (``match_level`` 0): the one with the fewest errors, then one whose
+    query names the district. Queries for the range or district alone come last.
+    """
+    parts = ["_p", "_r", "_d"]
+    triples = materialize(places.select(*parts).distinct())
+    ladder = (G.ladder_candidates(triples).join(G.answered(gazetteer), "query").groupBy(*parts)
+              .agg(F.min_by(F.struct("lat", "lon", "match_level"), "match_level").alias("ladder")))
+    ladder = materialize(triples.join(ladder, parts, "left"))
+    missed = ladder.where(F.col("ladder").isNull() | (F.col("ladder.match_level") > 3)).select(*parts)
+    named = (gazetteer.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+             .select("query", "lat", "lon", normalize_place(F.col("name")).alias("known")).where("known != ''"))
+    allowed = F.least(F.lit(max_edits), F.length("asked") * max_share + 1e-9)
+    similar = similar_names(missed.select(F.col("_p").alias("asked")), named.select("known"), allowed)
+    order = F.struct("edits", (~F.lower("query").contains(F.col("_d"))).alias("elsewhere"), "query")
+    tolerant = (missed.join(similar, F.col("_p") == F.col("asked")).join(named, "known").groupBy(*parts)
+                .agg(F.min_by(F.struct("lat", "lon", F.lit(0).alias("match_level"), F.col("known").alias("found_name"), "edits"), order).alias("tolerant")))
+    best = ladder.join(tolerant, parts, "left")
+    pick = lambda field: F.coalesce(F.col(f"tolerant.{field}"), F.col(f"ladder.{field}"))
+    return places.join(best, parts, "left").select(
+        "place_id", F.col("_p").alias("asked"), pick("lat").alias("lat"), pick("lon").alias("long"), pick("match_level").alias("match_level"),
+        "tolerant.found_name", "tolerant.edits")
