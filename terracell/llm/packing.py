@@ -9,6 +9,7 @@ to powers of two, so no window needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -17,75 +18,106 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer, pre_tokenizers
 
 from terracell.operators.scratch import Scratch
 
 END = 1
-KNOWN_WORDS = 800_000
-MARK = "\0"
+KNOWN_WORDS = 500_000
 #: Characters that Python takes for white space and the tokenizer does not, and those that lower-case by context.
-ODD_SPACE, ODD_CASE = re.compile("[\x1c-\x1f]"), re.compile("[Σİ]")
+ODD_SPACE, ODD_CASE = "\x1c\x1d\x1e\x1f", "Σİ"
+#: How a tokenizer has to split texts for its words to be tokenized one by one.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+CLOSE = "A"  # stands for the end of a word; lower-case words don't hold it
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def holds(text: str, characters: str) -> bool:
+    return any(map(text.__contains__, characters))
+
+
+def merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The bytes of every token of a lower-casing word tokenizer with its id, in the order of the merges.
+
+    None if the tokenizer is of another kind, so that its words can't be tokenized one by one.
+    """
+    model, steps = definition["model"], lambda name, parts: (definition[name] or {}).get(parts, [])
+    kinds = [step["type"] for step in steps("normalizer", "normalizers")]
+    splits = [step.get("pattern", {}).get("Regex") for step in steps("pre_tokenizer", "pretokenizers")]
+    if kinds != ["NFC", "Replace", "Lowercase"] or splits != [SPLIT, None] or model.get("end_of_word_suffix") != "</w>" or model["ignore_merges"]:
+        return None
+    as_letters, letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), {}
+    for char in map(chr, [*range(0x800), *range(0x800, 0x1000), *range(0x1000, 0x10000, 0x1000), *range(0x10000, 0x110000, 0x10000)]):
+        letters.update(zip(as_letters.pre_tokenize_str(char)[0][0], char.encode()))
+    ranks = {}
+    for token, number in model["vocab"].items():
+        word = token.removesuffix("</w>")
+        if all(letter in letters for letter in word):
+            ranks[bytes(letters[letter] for letter in word) + (CLOSE.encode() if word != token else b"")] = number
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    return ranks if merged == sorted(set(merged)) else None
+
+
 class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit bytes; each word is tokenized once and then remembered."""
+    """Token ids of texts as little-endian 32-bit bytes; each word is tokenized once and then remembered.
+
+    A tokenizer of another kind than ``merge_ranks`` knows is applied to whole texts.
+    """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, ranks = Tokenizer.from_str(definition), merge_ranks(json.loads(definition))
         self.known: dict[str, bytes] = {}
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        # Lower-case letters alone are never split or rewritten, so they can go to the merges directly.
-        self.merges = Tokenizer.from_str(definition)
-        self.merges.normalizer = None
-        self.merges.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        vocabulary = self.merges.get_vocab()
-        self.closing = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def learn_letters(self, words: list[str]) -> None:
-        """Tokenize lower-case words of letters in long lines, told apart by the tokens that close a word."""
-        for low in range(0, len(words), 1024):
-            part = words[low:low + 1024]
-            ids = np.array(self.merges.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
-            data, at = ids.tobytes(), 0
-            for word, end in zip(part, (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), strict=True):
-                self.known[word] = data[at:end]
-                at = end
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenize words in long lines, told apart by a mark that none of them holds."""
-        for low in range(0, len(words), 1024):
-            part = words[low:low + 1024]
-            ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)).tolist()
-            data, at = ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self.known[word] = data[4 * at:4 * end]
-                at = end + 1
+        if ranks:
+            self.closing = np.zeros(max(ranks.values()) + 1, dtype=bool)
+            self.closing[[number for word, number in ranks.items() if word.endswith(CLOSE.encode())]] = True
+            self.merges = Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
+        self.by_word = ranks is not None
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        plain = lambda found: np.array(found.ids, dtype="<u4").tobytes()
-        words = [None if ODD_SPACE.search(t) else (t if ODD_CASE.search(t) else t.lower()).split() for t in texts]
+        whole = [not self.by_word or holds(text, ODD_SPACE) for text in texts]
+        if all(whole):
+            return list(map(self.encode_whole, texts))
+        found = self.encode_words(["" if odd else text if holds(text, ODD_CASE) else text.lower() for text, odd in zip(texts, whole)])
+        return [self.encode_whole(text) if odd else ids for text, odd, ids in zip(texts, whole, found)]
+
+    def encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
+
+    def encode_words(self, texts: list[str]) -> list[bytes]:
+        """Look each distinct word of the texts up once, then put the words' ids together in text order."""
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = set().union(*(w for w in words if w)).difference(self.known)
         # A full stop or comma after a letter is a token of its own.
-        split = [w for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()]
-        need = {*new, *(w[:-1] for w in split), ".", ","}.difference(split).difference(self.known)
-        alone = [w for w in need if MARK in w or len(self.mark) != 1]
-        self.known.update((w, plain(self.tokenizer.encode(w, add_special_tokens=False))) for w in alone)
-        letters = [w for w in need if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
-        self.learn_letters(letters)
-        self.learn(list(need.difference(alone, letters)))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in split)
-        return [b"".join(map(self.known.__getitem__, w)) if w is not None
-                else plain(self.tokenizer.encode(t, add_special_tokens=False)) for t, w in zip(texts, words)]
+        cut = [word[-1:] in (".", ",") and word[-2:-1].isalpha() for word in words]
+        self.learn({word[:-1] if ends else word for word, ends in zip(words, cut)}.union(".,").difference(self.known))
+        ids = [self.known[word[:-1]] + self.known[word[-1]] if ends else self.known[word] for word, ends in zip(words, cut)]
+        order, edges = coded.indices.to_numpy().tolist(), split.offsets.to_numpy().tolist()
+        return [b"".join(map(ids.__getitem__, order[a:b])) for a, b in zip(edges, edges[1:])]
+
+    def learn(self, words: set[str]) -> None:
+        """Tokenize new words; those that can't be split go to the merges together, told apart by their last tokens."""
+        letters = [word for word in words if word.isalpha() and word == word.lower() and is_normalized("NFC", word)]
+        if letters:
+            ids = self.merges.encode_to_numpy(f"{CLOSE} ".join(letters) + CLOSE, disallowed_special=())
+            data, at = ids.tobytes(), 0
+            for word, end in zip(letters, (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), strict=True):
+                self.known[word] = data[at:end]
+                at = end
+        for word in words.difference(letters):
+            if word.isascii():
+                text = " ".join(piece + CLOSE for piece in ASCII_SPLIT.findall(word.lower()))
+                self.known[word] = self.merges.encode_to_numpy(text, disallowed_special=()).tobytes()
+            else:
+                self.known[word] = self.encode_whole(word)
 
 
 @lru_cache(maxsize=1)
@@ -197,12 +229,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
         end = np.array([END], dtype="<u4").tobytes()
         for batch in batches:
             encoder = word_tokenizer(definition.value)
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                found = [x + end for x in encoder.encode(part.column(1).to_pylist())]
+            for low in range(0, batch.num_rows, 1024):
+                part = batch.slice(low, 1024)
+                found = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "tokens"])
 
-    tokens = Scratch(docs.sparkSession, "packing").save(rows.mapInArrow(tokenize, "doc_id long, tokens binary"), "tokens")
+    scratch = Scratch(docs.sparkSession, "packing")
+    tokens = scratch.save(rows.mapInArrow(tokenize, "doc_id long, tokens binary"), "tokens")
     corpus = corpus_statistics(tokens)
     if corpus is None:
         return docs.sparkSession.createDataFrame([], PIECES)
@@ -228,7 +261,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
         if out:
             yield batch_of(out)
 
-    placed = tokens.mapInArrow(place, "doc_id long, tokens binary, place long").withColumn("_order", F.xxhash64("doc_id", "tokens"))
+    placed = scratch.save(tokens.mapInArrow(place, "doc_id long, tokens binary, place long").withColumn("_order", F.xxhash64("doc_id", "tokens")), "placed")
+    scratch.drop("tokens")
     return (placed.repartitionByRange(total // shard_bytes + 1, "place", "_order").sortWithinPartitions("place", "_order", "doc_id")
             .select("doc_id", "tokens").mapInArrow(shard, PIECES))
 

@@ -1,3 +1,4 @@
+import json
 import os
 
 import numpy as np
@@ -20,6 +21,20 @@ def test_words_give_the_tokens_of_the_whole_text(text):
     assert np.frombuffer(BY_WORD.encode([text])[0], "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
 
+def test_every_word_of_the_vocabulary_keeps_its_tokens():
+    words = [token.removesuffix("</w>") for token in WHOLE.get_vocab() if token.endswith("</w>") and token.isascii()]
+    wrong = [w for w in words if np.frombuffer(BY_WORD.encode([w])[0], "<u4").tolist() != WHOLE.encode(w, add_special_tokens=False).ids]
+    assert len(words) > 30_000 and not wrong
+
+
+def test_other_tokenizers_are_applied_to_whole_texts():
+    definition = json.loads(open(PATH, encoding="utf-8").read())
+    definition["normalizer"]["normalizers"].pop()  # keeps capital letters
+    other = json.dumps(definition)
+    text = "Capital Letters, kept AS they are"
+    assert np.frombuffer(WordTokenizer(other).encode([text])[0], "<u4").tolist() == Tokenizer.from_str(other).encode(text, add_special_tokens=False).ids
+
+
 def test_windows_are_full_and_cover_every_token_once():
     rng = np.random.default_rng(1)
     docs = [rng.integers(2, 300, n).astype("<u4") for n in (1, 5000, 70, 1, 300, 900, 2048, 33, *rng.integers(1, 400, 60))]
