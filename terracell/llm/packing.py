@@ -229,8 +229,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
         end = np.array([END], dtype="<u4").tobytes()
         for batch in batches:
             encoder = word_tokenizer(definition.value)
-            for low in range(0, batch.num_rows, 1024):
-                part = batch.slice(low, 1024)
+            for low in range(0, batch.num_rows, 4096):
+                part = batch.slice(low, 4096)
                 found = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "tokens"])
 
