@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -26,7 +28,8 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SENSITIVE = ("password", "passwd", "passphrase", "secret", "token", "api_key", "apikey", "api key", "access key",
              "private key", "credential", "bearer", "authorization")
 CUE = re.compile("|".join(SENSITIVE), re.I)
-STRING = re.compile(r"[A-Za-z0-9+/_=.~$!%*#@-]{12,}")
+SHORTEST = 12
+STRING = re.compile(rf"[A-Za-z0-9+/_=.~$!%*#@-]{{{SHORTEST},}}")
 #: What stands between the words "private key" and the key itself, and one more line of a string that is broken into lines.
 HEAD = re.compile(r"(?:\x20BLOCK)?-----(?:(?:\s|\\[rn])*[A-Za-z-]+:\x20[^\n\\]*(?:\n|(?:\\r)?\\n))*(?:\s|\\[rn])*", re.I)
 LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*([A-Za-z0-9+/=]+)(?=[\x20\t]*(?:[\r\n\\]|\Z))")
@@ -63,7 +66,8 @@ def find_secrets(text: str, reach: int = 48, context: int = 512, least: float =
     """Spans ``(start, end, kind)`` in code points, by start and then kind.
 
     ``novel`` spans follow a sensitive word within ``reach`` characters, mix letters and digits, overlap no other
-    span and have a novelty of ``least`` or more against ``context`` characters on either side. A string that is broken
+    span and have a novelty of ``least`` or more against ``context`` characters on either side, in which other copies of
+    the string itself don't count. A string that is broken
     into lines, such as a private key, is one span.
     """
     spans: list[tuple[int, int, str]] = []
@@ -75,19 +79,22 @@ def find_secrets(text: str, reach: int = 48, context: int = 512, least: float =
     if b"0" * 24 in text.encode("utf-8", "replace").translate(HEX_DIGITS):
         spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if any(word in lower for word in SENSITIVE):
-        known = sorted(s[:2] for s in spans)
+        starts, ends = zip(*sorted(s[:2] for s in spans)) if spans else ((), ())
+        ends = list(accumulate(ends, max))
         done = 0
         for cue in CUE.finditer(text):
             head = HEAD.match(text, cue.end())
             first = head.end() if head else cue.end()
-            for m in STRING.finditer(text, max(first, done), first + reach):
+            for m in STRING.finditer(text, max(first, done), first + reach + SHORTEST - 1):
                 if m.start() < done:
                     continue
                 end = block_end(text, m.start(), STRING.match(text, m.start()).end())
                 value, done = text[m.start():end], end
+                before = bisect_left(starts, end)
+                around = text[max(0, m.start() - context):m.start()] + text[end:end + context]
                 if (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                        and not any(a < end and m.start() < b for a, b in known)
-                        and novelty(value, text[max(0, m.start() - context):m.start()] + text[end:end + context]) >= least):
+                        and not (before and ends[before - 1] > m.start())
+                        and novelty(value, around.replace(value, "")) >= least):
                     spans.append((m.start(), end, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
