@@ -23,6 +23,8 @@ from terracell.llm.components import connected_components
 from terracell.operators.scratch import Scratch
 
 BLOCK = 1024
+CELL = 256  # vectors of one label that may share a starting cell
+SEEN_LINKS, MOST_QUERIES = 200, 16_000  # an audit takes more vectors until it has seen so many links
 GRAPH = "node long, other long, cosine double"
 
 
@@ -106,10 +108,12 @@ def best(graph: DataFrame, size: int) -> DataFrame:
 
 def neighbour_graph(nodes: DataFrame, scratch: Scratch, size: int, graph: DataFrame | None, attempt: int, settled: float = 0.1) -> DataFrame:
     """Refine a neighbour graph until a round changes less than ``settled`` of it."""
-    total = nodes.count()
-    bits = max(0, int(np.log2(max(total, 1) / 256)))
+    sizes = nodes.groupBy("label").agg(F.greatest(F.lit(0), F.floor(F.log2(F.count("*") / CELL))).cast("int").alias("_bits"))
+    bits = sizes.agg(F.max("_bits")).first()[0] or 0
     order = Window.partitionBy("label", "cell").orderBy("place", "node")
-    cells = projected(nodes, 4, bits, attempt)
+    # A label is cut into as many cells as its own size calls for; the upper half of a cell's number tells the partition.
+    own = F.expr("(cell >> 32 << 32) | (cell & ((1L << _bits) - 1))")
+    cells = projected(nodes, 4, bits, attempt).join(sizes, "label").withColumn("cell", own)
     hubs = (cells.withColumn("_row", F.row_number().over(order)).withColumn("hub", F.xxhash64("label", "cell", F.floor(F.col("_row") / (2 * size))))
             .select("hub", "node"))
     floor = F.lit(-1.0)
@@ -138,7 +142,19 @@ def neighbour_graph(nodes: DataFrame, scratch: Scratch, size: int, graph: DataFr
 
 
 def audited_recall(nodes: DataFrame, components: DataFrame, least: float, queries: int) -> float:
-    """The share of true links of some vectors, chosen by a hash of their ids, whose ends share a component."""
+    """The share of true links of some vectors, chosen by a hash of their ids, whose ends share a component.
+
+    Where links are rare, more vectors are taken, up to ``MOST_QUERIES``.
+    """
+    while True:
+        found, total = audited_links(nodes, components, least, queries)
+        if total >= SEEN_LINKS or queries >= min(MOST_QUERIES, nodes.count()):
+            return found / total if total else 1.0
+        queries *= 4
+
+
+def audited_links(nodes: DataFrame, components: DataFrame, least: float, queries: int) -> tuple[int, int]:
+    """How many true links of some vectors have both ends in one component, and how many there are."""
     sample = nodes.select("node", "embedding", "label").orderBy(F.xxhash64("node"), "node").limit(queries).collect()
     groups: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
     for key in {(r.label, len(r.embedding)) for r in sample}:
@@ -159,7 +175,7 @@ def audited_recall(nodes: DataFrame, components: DataFrame, least: float, querie
         links = (links.join(components.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")), end, "left")
                  .withColumn(f"_{end}", F.coalesce(f"_{end}", end)))
     found, total = links.agg(F.sum(F.expr("int(_a = _b)")), F.count("*")).first()
-    return found / total if total else 1.0
+    return found or 0, total
 
 
 def links_within(members: DataFrame, least: float) -> DataFrame:

@@ -31,5 +31,19 @@ def test_links_equal_brute_force(spark):
         assert (r.n_links, r.component_id) == expected.get(i, (0, i)) and r.kept == (r.component_id == i)
 
 
+def test_pairs_in_thousands_of_small_labels(spark):
+    rng = np.random.default_rng(7)
+    unit = lambda v: v / np.linalg.norm(v)
+    rows, pairs = [(i, unit(rng.normal(size=32)), i % 1000) for i in range(6_000)], {}
+    for i in range(0, 6_000, 200):  # a second vector of the same label at cosine 0.935
+        beside = rng.normal(size=32)
+        beside = unit(beside - (beside @ rows[i][1]) * rows[i][1])
+        pairs[i] = 20_000 + i
+        rows.append((20_000 + i, 0.935 * rows[i][1] + np.sqrt(1 - 0.935 ** 2) * beside, rows[i][2]))
+    df = spark.createDataFrame([(i, v.tolist(), label, "x") for i, v, label in rows], SCHEMA)
+    found = near_duplicate_vectors(df).where("n_links > 0").collect()
+    assert {(r.vec_id, r.component_id) for r in found} == {(i, i) for i in pairs} | {(j, i) for i, j in pairs.items()}
+
+
 def test_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
