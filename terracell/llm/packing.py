@@ -35,6 +35,8 @@ ODD_SPACE, ODD_CASE = "\x1c\x1d\x1e\x1f", "Σİ"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 CLOSE = "A"  # stands for the end of a word; lower-case words don't hold it
+DOCUMENTS, LENGTH = -1, -2
+TOKENS = pa.schema([("doc_id", pa.int64()), ("tokens", pa.binary()), ("spread", pa.list_(pa.struct([("term", pa.int64()), ("n", pa.int64())])))])
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -99,25 +101,36 @@ class WordTokenizer:
         # A full stop or comma after a letter is a token of its own.
         cut = [word[-1:] in (".", ",") and word[-2:-1].isalpha() for word in words]
         self.learn({word[:-1] if ends else word for word, ends in zip(words, cut)}.union(".,").difference(self.known))
-        ids = [self.known[word[:-1]] + self.known[word[-1]] if ends else self.known[word] for word, ends in zip(words, cut)]
-        order, edges = coded.indices.to_numpy().tolist(), split.offsets.to_numpy().tolist()
-        return [b"".join(map(ids.__getitem__, order[a:b])) for a, b in zip(edges, edges[1:])]
+        ids = pa.array([self.known[word[:-1]] + self.known[word[-1]] if ends else self.known[word] for word, ends in zip(words, cut)],
+                       pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        edges = np.frombuffer(ends, dtype=np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        found = memoryview(data or b"")
+        return [found[a:b].tobytes() for a, b in zip(edges, edges[1:])]
 
     def learn(self, words: set[str]) -> None:
-        """Tokenize new words; those that can't be split go to the merges together, told apart by their last tokens."""
-        letters = [word for word in words if word.isalpha() and word == word.lower() and is_normalized("NFC", word)]
-        if letters:
-            ids = self.merges.encode_to_numpy(f"{CLOSE} ".join(letters) + CLOSE, disallowed_special=())
-            data, at = ids.tobytes(), 0
-            for word, end in zip(letters, (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), strict=True):
-                self.known[word] = data[at:end]
-                at = end
-        for word in words.difference(letters):
-            if word.isascii():
-                text = " ".join(piece + CLOSE for piece in ASCII_SPLIT.findall(word.lower()))
-                self.known[word] = self.merges.encode_to_numpy(text, disallowed_special=()).tobytes()
+        """Tokenize new words; the merges take all that Python can split together, told apart by their last tokens."""
+        plain, pieces, parts = [], [], []
+        for word in words:
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                pieces.append(word)
+                parts.append(1)
+            elif word.isascii():
+                split = ASCII_SPLIT.findall(word.lower())
+                pieces += split
+                parts.append(len(split))
             else:
                 self.known[word] = self.encode_whole(word)
+                continue
+            plain.append(word)
+        if plain:
+            ids = self.merges.encode_to_numpy(" ".join([piece + CLOSE for piece in pieces]), disallowed_special=())
+            closed = np.append(0, 4 * np.flatnonzero(self.closing[ids]) + 4)
+            edges = closed[np.append(0, np.cumsum(parts))].tolist()
+            if len(closed) != len(pieces) + 1:
+                raise ValueError("a word has no token for its end")
+            data = ids.tobytes()
+            self.known.update(zip(plain, [data[a:b] for a, b in zip(edges, edges[1:])]))
 
 
 @lru_cache(maxsize=1)
@@ -126,6 +139,31 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+class Spread:
+    """Counts the documents that hold each token."""
+
+    def __init__(self):
+        self.held, self.place = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.documents = self.length = 0
+
+    def add(self, doc: np.ndarray) -> None:
+        most = int(doc.max()) + 1
+        if most > len(self.held):
+            self.held = np.append(self.held, np.zeros(most - len(self.held), dtype=np.int64))
+            self.place = np.zeros(most, dtype=np.int64)
+        at = np.arange(len(doc))
+        self.place[doc] = at
+        self.held[doc[self.place[doc] == at]] += 1  # each token once, where it stands last
+        self.documents += 1
+        self.length += len(doc)
+
+    def counts(self) -> list[dict[str, int]]:
+        """The counts by token; the number of documents and of all their tokens stand under negative ones."""
+        terms = np.flatnonzero(self.held)
+        found = [*zip(terms.tolist(), self.held[terms].tolist()), (DOCUMENTS, self.documents), (LENGTH, self.length)]
+        return [{"term": term, "n": n} for term, n in found]
+
+
 class Statistics:
     """What BM25 knows of a corpus: how many documents hold each token, how many there are and their mean length."""
 
@@ -226,20 +264,27 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([END], dtype="<u4").tobytes()
+        end, spread = np.array([END], dtype="<u4").tobytes(), Spread()
         for batch in batches:
             encoder = word_tokenizer(definition.value)
             for low in range(0, batch.num_rows, 4096):
                 part = batch.slice(low, 4096)
                 found = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "tokens"])
+                for ids in found:
+                    spread.add(np.frombuffer(ids, dtype="<u4"))
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "tokens": found, "spread": pa.nulls(len(found))}, TOKENS)
+        yield pa.RecordBatch.from_pydict({"doc_id": [None], "tokens": [None], "spread": [spread.counts()]}, TOKENS)
 
     scratch = Scratch(docs.sparkSession, "packing")
-    tokens = scratch.save(rows.mapInArrow(tokenize, "doc_id long, tokens binary"), "tokens")
-    corpus = corpus_statistics(tokens)
-    if corpus is None:
+    saved = scratch.save(rows.mapInArrow(tokenize, "doc_id long, tokens binary, spread array<struct<term: long, n: long>>"), "tokens")
+    tokens = saved.where("tokens is not null").select("doc_id", "tokens")
+    counts = {r.term: r.n for r in saved.select(F.inline("spread")).groupBy("term").agg(F.sum("n").alias("n")).collect()}
+    documents, total = counts.pop(DOCUMENTS, 0), counts.pop(LENGTH, 0)
+    if not documents:
         return docs.sparkSession.createDataFrame([], PIECES)
-    total = tokens.agg(F.sum(F.octet_length("tokens"))).first()[0]
+    held = np.zeros(max(counts) + 1, dtype=np.int64)
+    held[list(counts)] = list(counts.values())
+    corpus = Statistics(held, documents, total / documents)
     known = docs.sparkSession.sparkContext.broadcast(corpus)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,34 +308,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
 
     placed = scratch.save(tokens.mapInArrow(place, "doc_id long, tokens binary, place long").withColumn("_order", F.xxhash64("doc_id", "tokens")), "placed")
     scratch.drop("tokens")
-    return (placed.repartitionByRange(total // shard_bytes + 1, "place", "_order").sortWithinPartitions("place", "_order", "doc_id")
+    return (placed.repartitionByRange(4 * total // shard_bytes + 1, "place", "_order").sortWithinPartitions("place", "_order", "doc_id")
             .select("doc_id", "tokens").mapInArrow(shard, PIECES))
 
 
-def corpus_statistics(tokens: DataFrame) -> Statistics | None:
-    """Counts over all documents' ``tokens``; none without documents."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, documents, length = np.zeros(1, dtype=np.int64), 0, 0
-        for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                docs = [np.frombuffer(x, dtype="<u4") for x in batch.column(0).slice(low, 256).to_pylist()]
-                new = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=len(found))
-                new[:len(found)] += found
-                found, documents, length = new, documents + len(docs), length + sum(map(len, docs))
-        terms = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, [-1, -2])), pa.array(np.append(found[terms], [documents, length]))],
-                                         names=["term", "n"])
-
-    counts = {r.term: r.n for r in tokens.select("tokens").mapInArrow(spread, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    documents, length = counts.pop(-1, 0), counts.pop(-2, 0)
-    if not documents:
-        return None
-    found = np.zeros(max(counts) + 1, dtype=np.int64)
-    found[list(counts)] = list(counts.values())
-    return Statistics(found, documents, length / documents)
-
-
 def batch_of(rows: list[tuple]) -> pa.RecordBatch:
     names = [x.split()[0] for x in PIECES.split(", ")]
     kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
