@@ -3,8 +3,10 @@
 Every text block passes points for its length and commas to the elements around it, fewer with each level; an
 element's points shrink by the share of its text that is links. The best element and those of its siblings that
 score alike hold the article. Without an ``article`` element, so does what stands beside them, up to the element that
-also holds the title, except for links. Menus, headers, footers, sidebars, notices, adverts, forms, reader comments,
-scripts and styles never count, wherever they stand.
+also holds the title, except for links and copyright lines. Menus, headers, footers, sidebars, notices, adverts, forms,
+reader comments, scripts and styles never count, wherever they stand. Elements are known as such by name or role, or by
+words in their class and id. Words that articles use as well, such as ``related`` or ``notice``, count only for elements
+that are short or mostly links; headings and the article's own header stay.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z][^>]*>""", re.S)
 #: Elements whose content is not markup.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "annotation", "annotation-xml"}
 #: Elements that start a new block of text.
 BLOCKS = set("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section select summary table tbody td
@@ -28,10 +30,16 @@ tfoot th thead tr ul video audio""".split())
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "fieldset", "video", "audio"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 #: Words in class names and ids that mark such elements.
-MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation
-menu breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent notice notices alert popup modal overlay
-comment comments disqus replies reply respond form newsletter subscribe signup login share sharing social related
-recommended widget pagination pager toolbar""".split())
+MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsored nav navbar navigation breadcrumb breadcrumbs
+sidebar masthead cookie cookies consent comment comments disqus replies newsletter subscribe signup login pagination pager""".split())
+#: Words that do so only in short elements or lists of links.
+HINTS = set("""promo promotion banner menu footer header notice notices alert popup modal overlay reply respond form share sharing
+social related recommended widget toolbar""".split())
+#: Words that tell an article's own header from the site's.
+OWN = {"entry", "post", "article", "story", "content"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+SHORT = 200
+COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright\b)", re.I)
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "param", "track"}
 #: What an opening tag closes when it is still open.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -40,12 +48,20 @@ CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td
 class Element:
     """One element that can hold blocks of text."""
 
-    __slots__ = ("tag", "parent", "aside", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "aside", "hinted", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, aside: bool = False, hinted: bool = False):
+        self.tag, self.parent, self.aside, self.hinted = tag, parent, aside, hinted
         self.points, self.chars, self.linked = 0.0, 0, 0
 
+    def count(self, chars: int, linked: int) -> None:
+        """Add a block's length and that of its links here and in all elements around."""
+        node: Element | None = self
+        while node is not None:
+            node.chars += chars
+            node.linked += linked
+            node = node.parent
+
     def within(self, others: set[Element]) -> bool:
         node: Element | None = self
         while node is not None and node not in others:
@@ -53,33 +69,34 @@ class Element:
         return node is not None
 
 
-def is_aside(tag: str, attributes: str, stack: list[Element]) -> bool:
-    """Whether an element is page furniture by its name, role, class or id."""
-    if tag in ASIDE or tag == "header" and not any(e.tag == "article" for e in stack):
-        return True
-    if not attributes or tag in ("html", "body", "main", "article"):
-        return False
+def furniture(tag: str, attributes: str, stack: list[Element]) -> tuple[bool, bool]:
+    """Whether an element is page furniture by its name, role, class or id, and whether it may be."""
+    inside = any(e.tag in ("article", "main") for e in stack)
+    if tag in ASIDE or tag == "header" and not inside:
+        return True, False
+    if not attributes or tag in HEADINGS or tag in ("html", "body", "main", "article"):
+        return False, False
+    hinted = False
     for name, *values in re.findall(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", attributes, re.I):
         words = re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(values)).lower())
         if not (ROLES if name.lower() == "role" else MARKS).isdisjoint(words):
-            return True
-    return False
+            return True, False
+        hinted |= not HINTS.isdisjoint(words) and not ("header" in words and (inside or not OWN.isdisjoint(words)))
+    return False, hinted
 
 
 def blocks_of(html: str) -> list[tuple[Element, str]]:
     """The page's blocks of text outside its furniture, each with the element that holds it."""
-    root = Element("", None, False)
-    stack, found, buffer = [root], [], []
+    root = Element("", None)
+    stack, found, buffer, hints = [root], [], [], []
     linked = in_link = at = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(buffer).split()) if buffer else ""
         if text and not stack[-1].aside:
-            found.append((stack[-1], text))
-            for e in stack:
-                e.chars += len(text)
-                e.linked += min(linked, len(text))
+            found.append((stack[-1], text, min(linked, len(text))))
+            stack[-1].count(len(text), min(linked, len(text)))
         buffer.clear()
         linked = 0
 
@@ -118,10 +135,19 @@ def blocks_of(html: str) -> list[tuple[Element, str]]:
             if stack[-1].tag == "p" or stack[-1].tag in CLOSES.get(tag, ()):
                 stack.pop()
             if tag not in VOID:
-                stack.append(Element(tag, stack[-1], stack[-1].aside or is_aside(tag, match[3], stack)))
+                aside, hinted = furniture(tag, match[3], stack)
+                stack.append(Element(tag, stack[-1], stack[-1].aside or aside, hinted))
+                hints += [stack[-1]] * hinted
     add(html[at:])
     flush()
-    return found
+    dropped = {e for e in hints if e.linked >= 0.5 * e.chars or e.chars < SHORT and e.tag != "p"}
+    if dropped:
+        gone = [element.within(dropped) for element, _, _ in found]
+        for (element, text, links), out in zip(found, gone):
+            if out:
+                element.count(-len(text), -links)
+        found = [block for block, out in zip(found, gone) if not out]
+    return [(element, text) for element, text, _ in found]
 
 
 def main_text(html: str | None) -> str:
@@ -130,7 +156,7 @@ def main_text(html: str | None) -> str:
     scored: set[Element] = set()
     for element, text in blocks:
         points = (len(text) >= 25) + text.count(",") + min(len(text) / 100, 3)
-        node = element.parent if element.tag in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "dd", "dt") else element
+        node = element.parent if element.tag in ("p", "pre", "li", "td", "dd", "dt", *HEADINGS) else element
         level = 1
         while node is not None:
             node.points += points / level
@@ -155,7 +181,7 @@ def main_text(html: str | None) -> str:
             top = top.parent
         around = {top}
     return "\n".join(text for element, text in blocks if element.within(kept)
-                     or element.within(around) and element.linked < 0.5 * element.chars
+                     or element.within(around) and element.linked < 0.5 * element.chars and not COPYRIGHT.match(text)
                      or element.parent is best.parent and element.tag == "p" and len(text) >= 80 and element.linked < 0.25 * len(text))
 
 

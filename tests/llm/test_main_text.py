@@ -36,6 +36,36 @@ def test_title_and_short_blocks_beside_the_container_stay():
         assert main_text(page).split("\n") == expected
 
 
+def test_words_that_articles_use_too_mark_only_short_elements_and_links():
+    links = '<div class="related"><a href="/a">Another story to read</a> <a href="/b">And one more</a></div>'
+    page = f"""<article><div class="entry-header"><h1>Floods</h1></div><p>{BODY}</p><h2 id="related-work">Earlier floods</h2>
+<section id="popup-books"><p>{BODY}</p></section><p class="notice">Mind the gap.</p><div class="notice">We changed our terms.</div>
+{links}<p>It is <math><mi>x</mi><annotation>\\x</annotation></math>.</p></article>"""
+    assert main_text(page).split("\n") == ["Floods", BODY.strip(), "Earlier floods", BODY.strip(), "Mind the gap.", "It is x."]
+
+
+# Ten made-up layouts without an ``article`` element; all hold the same text.
+TEXT = f"<p>{BODY}</p><p>Short one.</p><p>{BODY}</p>"
+MENU = '<ul class="menu"><li><a href="/a">Home</a><li><a href="/b">Sports</a></ul>'
+LAYOUTS = [
+    f"<body>{MENU}<main><header><h1>Flood</h1></header>{TEXT}</main></body>",
+    f"<body><header>The Daily</header><div class='post-header'><h1>Flood</h1></div><div class='post'>{TEXT}</div></body>",
+    f"<div id=page><div id=header>The Daily</div><div id=content><h1>Flood</h1>{TEXT}</div><div id=footer>Contact us</div></div>",
+    f"<body>{MENU}<div><h1>Flood</h1>{TEXT}</div><div>&copy; 2020 The Daily</div></body>",
+    f"<table><tr><td>{MENU}</td><td><h1>Flood</h1>{TEXT}</td></tr></table>",
+    f"<div><h1>Flood</h1><div class='share'><a href='/s'>Share</a></div><div>{TEXT}</div></div><div id='comments'><p>{BODY}</p></div>",
+    f"<section><h1>Flood</h1>{TEXT}</section><aside><p>{BODY}</p></aside>",
+    f"<body><div role='banner'>The Daily</div><div role='main'><h1>Flood</h1>{TEXT}</div><div role='contentinfo'>Imprint</div></body>",
+    f"<body><h1>Flood</h1>{TEXT}<form>Your mail <input></form><div class='cookie-bar'>We use cookies, as all do.</div></body>",
+    f"<body><div class='sidebar'><p>{BODY}</p></div><div class='story'><h1>Flood</h1><section class='header'>{TEXT}</section></div></body>",
+]
+
+
+def test_layouts_without_an_article_element():
+    for page in LAYOUTS:
+        assert main_text(page).split("\n") == ["Flood", BODY.strip(), "Short one.", BODY.strip()], page
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<html><body></body></html>") == ""
     assert main_text("just text, no tags") == "just text, no tags"
