@@ -14,7 +14,7 @@ combination of a few features with few values.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ LOOSE = {
 }
 SPAN = "array<struct<start:int,end:int,kind:string,strict:boolean,value:string>>"
 REACH = 40
+#: Characters of the parts that long texts are cut into, so that a place in them is reached without reading all before it.
+PART = 1024
 #: Words before a span that speak for and against personal data, in English, French, German and Spanish.
 FOR = r"phone|tel|call|fax|mobile|cell|contact|reach|mail|card|visa|téléphone|appel|courriel|carte|telefon|anruf|handy|karte|teléfono|llam|correo|tarjeta|móvil"
 AGAINST = r"version|isbn|issn|doi|order|invoice|price|page|part|model|serial|date|year|chapter|licen[cs]e|figure|table|room|section|seite|preis|prix|precio|página"
@@ -44,21 +46,52 @@ ENDINGS = r"(?i)(com|org|net|edu|gov|info|de|fr|es|uk|eu|io)$"
 PREFIXES = r"^(?:\+(?:1|2[07]|3[0-4]|36|39|4[0-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])|4|5[1-5]|3[47]|6011|\(?[2-9][0-9]{2}\)?[ .-])"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it occurs there."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """All values up to each one joined to a single number, block by block, as an array grows only by being copied."""
+
+    def plain(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<int>"),
+                           lambda done, x: F.concat(done, F.array(F.coalesce(join(F.get(done, F.size(done) - 1), x), x))))
+
+    def blocks(all_values: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_values))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.size(all_values) - 1, size), lambda at: plain(F.slice(all_values, at + 1, size)))
+
+    def shifted(done: Column) -> Column:
+        return let(plain(F.transform(done, lambda block: F.element_at(block, -1))), lambda ends: F.flatten(F.transform(
+            done, lambda block, i: F.when(i == 0, block).otherwise(F.transform(block, lambda x: join(F.get(ends, i - 1), x))))))
+
+    return let(values, lambda v: F.when(F.size(v) < 8, plain(v)).otherwise(let(blocks(v), shifted)))
+
+
+def parts(text: Column) -> Column:
+    """The text in parts of ``PART`` code points."""
+    return F.when(F.length(text) <= PART, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)))
+
+
+def between(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from one place to another, out of its ``parts``."""
+    first, last = (F.floor(at / PART).cast("int") for at in (start, end))
+    near = (F.when(first == last, F.get(pieces, first)).when(first + 1 == last, F.concat_ws("", F.get(pieces, first), F.get(pieces, last)))
+            .otherwise(F.array_join(F.slice(pieces, first + 1, F.greatest(last - first + 1, F.lit(0))), "")))
+    return F.coalesce(F.substring(near, start - first * PART + 1, F.greatest(end - start, F.lit(0))), F.lit(""))
+
+
 def matches(text: Column, pattern: str, kind: str, strict: bool) -> Column:
     """All matches from left to right with their places in code points."""
-    gaps = F.split(text, pattern, -1)
-    hits = F.regexp_extract_all(text, F.lit(pattern), 0)
-    steps = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.char_length(gap).alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
-    def step(done: Column, x: Column) -> Column:
-        low = done["at"] + x["gap"]
-        high = low + F.coalesce(F.char_length(x["hit"]), F.lit(0))
-        span = F.array(F.struct(low.alias("start"), high.alias("end"), F.lit(kind).alias("kind"), F.lit(strict).alias("strict"),
-                                x["hit"].alias("value"))).cast(SPAN)
-        return F.struct(high.alias("at"), F.when(x["hit"].isNull(), done["found"]).otherwise(F.concat(done["found"], span)).alias("found"))
+    def placed(found: Column) -> Column:
+        lengths = F.zip_with(found["gaps"], found["hits"], lambda gap, hit: F.char_length(gap) + F.char_length(hit))
+        return F.zip_with(running(F.slice(lengths, 1, F.size(found["hits"])), lambda a, b: a + b), found["hits"], lambda end, hit: F.struct(
+            (end - F.char_length(hit)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), hit.alias("value")))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda done: done["found"])).otherwise(F.array().cast(SPAN))
+    found = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
+    return F.when(text.rlike(pattern), let(found, placed).cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
 def digits(value: Column) -> Column:
@@ -88,17 +121,25 @@ def loose_spans(text: Column, strict: Column) -> Column:
     """Candidates outside all strict spans."""
     mails = F.when(text.rlike(r"(?i)[\[(]at[\])]"), matches(text, LOOSE["email"], "email", False)).otherwise(F.array().cast(SPAN))
     found = F.concat(matches(text, LOOSE["phone"], "phone", False), mails)
-    return F.filter(found, lambda s: ~F.exists(strict, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+
+    def apart(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: F.when(s["strict"], s["end"]).otherwise(0)), F.greatest)
+        starts = running(F.reverse(F.transform(spans, lambda s: F.when(s["strict"], s["start"]).otherwise(2**31 - 1))), F.least)
+        return let(F.struct(ends.alias("before"), F.reverse(starts).alias("after")), lambda near: F.filter(
+            spans, lambda s, i: ~s["strict"] & (F.get(near["before"], i) <= s["start"]) & (F.get(near["after"], i) >= s["end"])))
+
+    return let(found, lambda loose: F.when((F.size(loose) == 0) | (F.size(strict) == 0), loose)
+               .otherwise(let(F.array_sort(F.concat(strict, loose)), apart)))
 
 
 def vote(yes: Column, no: Column) -> Column:
     return F.when(no, -1).when(yes, 1).otherwise(0)
 
 
-def features(text: Column, span: Column) -> dict[str, Column]:
-    """The three votes (1 for, -1 against, 0 neither) and the shape of a span."""
+def features(pieces: Column, span: Column) -> dict[str, Column]:
+    """The three votes (1 for, -1 against, 0 neither) and the shape of a span in a text's ``parts``."""
     value, count = span["value"], F.length(digits(span["value"]))
-    before = F.lower(F.substring(text, F.greatest(span["start"] - REACH, F.lit(0)) + 1, F.least(span["start"], F.lit(REACH))))
+    before = F.lower(between(pieces, F.greatest(span["start"] - REACH, F.lit(0)), span["start"]))
     grouped = value.rlike(r"^\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,4}){2,4}$")
     dated = value.rlike(r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}|[0-9]+(?:\.[0-9]+)?)$")
     mail = span["kind"] == "email"
@@ -146,8 +187,9 @@ def train_spans(docs: DataFrame, steps: int = 200, rate: float = 0.5) -> dict[st
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     spans = (docs.select(text.alias("text")).withColumn("strict", strict_spans(F.col("text")))
-             .withColumn("span", F.explode(F.concat("strict", loose_spans(F.col("text"), F.col("strict")))))
-             .select(*[c.alias(k) for k, c in features(F.col("text"), F.col("span")).items()]))
+             .withColumn("spans", F.concat("strict", loose_spans(F.col("text"), F.col("strict")))).where(F.size("spans") > 0)
+             .select(F.explode(let(parts(F.col("text")), lambda pieces: F.transform(
+                 "spans", lambda s: F.struct(*[c.alias(k) for k, c in features(pieces, s).items()])))).alias("f")).select("f.*"))
     rows = sorted(spans.groupBy(*spans.columns).count().collect())
     plain = Row("format", "gazetteer", "context", "kind", "digits", "count")
     rows += [plain(f, g, c, k, -1 if k else 10, 0) for f in (-1, 0, 1) for g in (0, 1) for c in (-1, 0, 1) for k in (0, 1)]
@@ -169,10 +211,10 @@ def train_spans(docs: DataFrame, steps: int = 200, rate: float = 0.5) -> dict[st
     return weights
 
 
-def accepted(text: Column, span: Column, weights: dict[str, dict[int, float]], least: float = 0.9) -> Column:
+def accepted(pieces: Column, span: Column, weights: dict[str, dict[int, float]], least: float = 0.9) -> Column:
     """Whether the classifier is at least that sure of a candidate; values it never saw speak neither way."""
     total = F.lit(0.0)
-    for name, value in features(text, span).items():
+    for name, value in features(pieces, span).items():
         known = F.create_map(*[F.lit(x) for k, w in sorted(weights[name].items()) for x in (int(k), float(w))])
         total = total + F.coalesce(F.element_at(known, value), F.lit(0.0))
     return total >= math.log(least / (1 - least))
@@ -182,7 +224,8 @@ def with_spans(docs: DataFrame, weights: dict[str, dict[int, float]], strict: st
     """``docs`` with two more columns: the strict spans of its ``text``, and those the classifier adds."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return (docs.withColumn(strict, strict_spans(text)).withColumn(added, loose_spans(text, F.col(strict)))
-            .withColumn(added, F.filter(added, lambda s: accepted(text, s, weights))))
+            .withColumn(added, F.when(F.size(added) == 0, F.col(added)).otherwise(
+                let(parts(text), lambda pieces: F.filter(added, lambda s: accepted(pieces, s, weights))))))
 
 
 def listed(spans: Column) -> Column:
@@ -208,18 +251,21 @@ def find_personal_data(docs: DataFrame, weights: dict[str, dict[int, float]] | N
 def mask_personal_data(docs: DataFrame, weights: dict[str, dict[int, float]] | None = None) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets; ``n_chars``, if present, follows."""
     found = with_spans(docs, weights or train_spans(docs), "_strict", "_added")
-    ordered = F.array_sort(F.concat("_strict", "_added"))
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], F.concat(done["out"], gap, F.lit("["), F.upper(s["kind"]), F.lit("]")))
-                        .otherwise(done["out"]).alias("out"))
+    def masked(spans: Column) -> Column:
+        def joined(x: Column) -> Column:
+            def piece(s: Column, i: Column) -> Column:
+                done = F.when(i == 0, 0).otherwise(F.get(x["ends"], i - 1))
+                return F.when(s["start"] >= done, F.concat(between(x["parts"], done, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+
+            rest = between(x["parts"], F.element_at(x["ends"], -1), F.char_length("text"))
+            return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+        ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        return let(F.struct(ends.alias("ends"), parts(F.col("text")).alias("parts")), joined)
 
-    masked = F.aggregate(ordered, begin, step, lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.lit(2**31 - 1))))
     some = F.size("_strict") + F.size("_added") > 0
-    out = found.withColumn("_text", F.when(some, masked).otherwise(F.col("text")))
+    out = found.withColumn("_text", F.when(some, let(F.array_sort(F.concat("_strict", "_added")), masked)).otherwise(F.col("text")))
     columns = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(some, F.char_length("_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)

@@ -51,3 +51,14 @@ def test_classifier_adds_loose_forms_and_masks(spark):
     out = {r.doc_id: r for r in masked.collect()}
     assert out[0].text == "Please call [PHONE] today" and out[0].n_chars == len(out[0].text)
     assert out[4].text == "contact [PHONE] or [EMAIL]" and out[3].text == texts[3] and out[5].text is None
+
+
+def test_many_matches_in_one_text(spark):
+    lines = [f"host 10.{i // 250}.{i % 250}.7 é called (212) 555-0142 or +49 30 {1000000 + i}\n" for i in range(12_000)]
+    docs = spark.createDataFrame([(1, "".join(lines)), (2, "".join(lines[:3])), (3, "x" * 3000 + " a@b.com " + "é" * 3000)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    assert (rows[1].n_ip, rows[1].n_phone) == (12_000, 12_000) and rows[1].spans.count("phone") == 24_000
+    assert rows[1].base_sha256 == hashlib.sha256(",".join(strict("".join(lines))).encode()).hexdigest()
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert masked[1] == "host [IP] é called [PHONE] or [PHONE]\n" * 12_000
+    assert masked[3] == "x" * 3000 + " [EMAIL] " + "é" * 3000
