@@ -117,12 +117,28 @@ def seasonal_rollup(spark: SparkSession, data_dir: str, season_of: dict[int, str
     return seasonal(temporal_rollup(spark, data_dir), season_of or KERALA_SEASONS)
 
 
-def zonal(cells: DataFrame, landcover: DataFrame) -> DataFrame:
+def pixels_in_cells(cells: DataFrame, pixels: DataFrame, columns: list[str]) -> DataFrame:
+    """``grid_id`` and the given columns of every pixel whose centre lies in a cell."""
     x0, y0 = LANDCOVER_ORIGIN
     d = LANDCOVER_PIXEL_DEG
-    px = landcover.select("class_code", (F.lit(x0) + (F.col("px") + 0.5) * d).alias("_x"),
-                          (F.lit(y0) + (F.col("py") + 0.5) * d).alias("_y"))
+    px = pixels.select(*columns, (F.lit(x0) + (F.col("px") + 0.5) * d).alias("_x"),
+                       (F.lit(y0) + (F.col("py") + 0.5) * d).alias("_y"))
     hits = join_within(px, cells.select("grid_id", F.col("geom").alias("_cell")), "_x", "_y", "_cell")
+    return hits.select("grid_id", *columns)
+
+
+def zonal_means(cells: DataFrame, pixels: DataFrame, measures: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean of each pixel measure per cell, and per value of the columns ``by``, such as a month.
+
+    ``pixels`` lie on the land-cover lattice (``px``, ``py``). Missing and NaN values don't count; a measure without
+    any value is null. ``pixels`` in the result counts the pixels in the cell; cells without pixels are left out.
+    """
+    means = [F.avg(F.when(~F.isnan(F.col(m).cast("double")), F.col(m).cast("double"))).alias(m) for m in measures]
+    return pixels_in_cells(cells, pixels, [*by, *measures]).groupBy("grid_id", *by).agg(F.count(F.lit(1)).alias("pixels"), *means)
+
+
+def zonal(cells: DataFrame, landcover: DataFrame) -> DataFrame:
+    hits = pixels_in_cells(cells, landcover, ["class_code"])
     counts = hits.groupBy("grid_id", "class_code").agg(F.count(F.lit(1)).alias("pixels"))
     return counts.withColumn("share", F.col("pixels") / F.sum("pixels").over(Window.partitionBy("grid_id")))
 
