@@ -44,5 +44,6 @@ def similar_names(asked: DataFrame, known: DataFrame, edits: Column) -> DataFram
     """
     a = listed(asked.select("asked").distinct(), "asked", "flatten(transform(sequence(-2, 2), n -> " + parts("asked", "(length(asked) + n)", "sequence(-2, 2)") + "))")
     b = listed(known.select("known").distinct(), "known", parts("known", "length(known)", "array(0)"))
-    pairs = a.join(b, "_key").select("asked", "known").distinct()
+    # A name has up to a thousand keys, which size estimates leave out; neither list may be sent whole to every task.
+    pairs = a.join(b.hint("merge"), "_key").select("asked", "known").distinct()
     return pairs.withColumn("edits", F.levenshtein("asked", "known", MOST_EDITS)).where((F.col("edits") >= 0) & (F.col("edits") <= edits))

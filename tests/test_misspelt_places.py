@@ -34,6 +34,12 @@ def test_similar_names_equal_comparing_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == {w for w in want if w[2] <= 2}
 
 
+def test_lists_of_name_forms_are_never_broadcast(spark):
+    names = spark.createDataFrame([("a name",), ("another name",)], "known string")
+    pairs = similar_names(names.withColumnRenamed("known", "asked"), names, F.lit(2))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_search(p, r, d, gazetteer):
     answers = {g.query: g for g in gazetteer if g.lat is not None and g.lon is not None}
     queries = [", ".join(x) for x in ([p, r, d, "Kerala, India"], [p, d, "Kerala, India"], [p, "Kerala, India"], [r, d, "Kerala, India"], [d, "Kerala, India"])]
