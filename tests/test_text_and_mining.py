@@ -34,3 +34,11 @@ def test_geocode_ladder_first_answer_wins(spark):
                                  ("spot, rng, dist, Kerala, India", None, None)], "query string, lat double, lon double")
     got = {r["place_id"]: (r["lat"], r["long"], r["match_level"]) for r in geocode_fallback(places, gaz).collect()}
     assert got == {1: (9.0, 76.0, 3), 2: (10.0, 77.0, 5)}
+
+
+def test_only_the_dictionary_of_names_is_broadcast(spark):
+    items = spark.createDataFrame([(1, "Elephant near Ranni today")], "id long, text string")
+    names = spark.range(1000).selectExpr("concat('Name', id) as name").unionByName(spark.createDataFrame([("Ranni",)], "name string"))
+    found = greedy_mentions(items, names, ["id"])
+    assert [tuple(r) for r in found.collect()] == [(1, 2, "Ranni")]
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
