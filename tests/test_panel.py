@@ -45,6 +45,21 @@ def test_interpolation_spans_chunks(spark):
     assert [r[0] for r in out.orderBy("line_no").select("v").collect()] == [float(i) for i in range(10)]
 
 
+def test_usual_cells_are_shuffled_once_beside_a_large_one(spark):
+    rows = [("s", g, f"2020-01-{i % 7 + 1:02}", i, float(i * i) if i % 4 == 1 else None) for g, n in (("a", 40), ("b", 9)) for i in range(n)]
+    df = spark.createDataFrame(rows, "source string, grid_id string, d string, line_no long, v double").withColumn("obs_date", F.to_date("d"))
+    whole = C.interpolate_positional(df, ["source", "grid_id"], ["v"])
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    mixed = C.interpolate_positional(df, ["source", "grid_id"], ["v"], line_block=10)
+    assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_values_stay_in_place_for_quantiles_of_few_groups(spark):
+    df = spark.range(1000).selectExpr("id % 3 as k", "cast(id as double) as v")
+    plan = exact_quantiles(df, ["k"], "v", {"median": 0.5})._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_mask_rules_and_numbers(spark):
     texts = ["-999", "9.99", "10", "60", "60.01", "abc", None, " 25.5 ", "1.5d", "31,2", "NaN", "2.5e1"]
     df = spark.createDataFrame([(t,) for t in texts], "lst_celsius string")
