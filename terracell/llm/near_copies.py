@@ -6,11 +6,10 @@ so it is shared by texts that agree in both content and order. Texts that share
 shingle sequences are then aligned within a band, and a similarity (aligned shingles over all shingles of
 both) of 0.8 or more links them.
 
-Texts with equal words are folded into one before anything is compared. The others are compared with a few leaders
-of each group of candidates instead of with each other: first the text that shares most values, then leaders
-among those still apart, until ``IDLE_ROUNDS`` rounds in a row join no more classes. Members that are apart even then
-may have only a common passage in their shared values. They are grouped again by single shingles, and where few texts
-share one, each is compared with all others that can be similar enough. No large group is ever expanded into its pairs.
+Texts with equal words are folded into one before anything is compared. The others are first compared with the leader
+of each group of candidates, the text that shares most values, which joins most classes. Members that are apart even
+then may have only a common passage in their shared values. Two of them can be similar enough only if they share one
+of their rarest shingles, so each is compared with all texts of other classes that do. This leaves out no candidate.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ import sys
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 from unicodedata import category
 
 import numpy as np
@@ -33,9 +31,6 @@ from terracell.operators.scratch import Scratch
 
 WORDS = 5
 SKETCHES = 12
-IDLE_ROUNDS = 3
-FURTHER = 256
-FEW = 64
 SLICE = 1 << 17
 ODD = np.random.default_rng(5).integers(1 << 62, size=SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
@@ -167,37 +162,38 @@ def similarity(one: Column, other: Column) -> Column:
     return compare(one, other)
 
 
-def lowest_shingles(text: Column) -> Column:
-    """The ``FURTHER`` lowest shingles of each text: a sample in which similar texts agree."""
+def all_shingles(text: Column) -> Column:
+    """The shingles of each text."""
 
     @F.pandas_udf("array<long>")
-    def lowest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found = (shingles(word_hashes(text)) for text in texts)
-            yield pd.Series([(f if len(f) <= FURTHER else np.partition(f, FURTHER - 1)[:FURTHER]).view(np.int64) for f in found])
+            yield pd.Series([shingles(word_hashes(text)).view(np.int64) for text in texts])
 
-    return lowest(text)
+    return found(text)
 
 
-def likely_pairs(members: DataFrame, texts: DataFrame, scratch: Scratch, least: float) -> DataFrame:
-    """Pairs ``node`` and ``leader`` of different classes that share a shingle with few others and may be similar enough.
+def possible_pairs(members: DataFrame, texts: DataFrame, scratch: Scratch, least: float) -> DataFrame:
+    """All pairs ``node`` and ``leader`` of different classes that can be similar enough, by their rarest shingles.
 
-    ``members``: ``node`` and its ``class``. Of two similar texts' lowest shingles about ``least`` or more agree. Those
-    that many texts share are taken to agree, the others are counted; a tenth is left for chance.
+    ``members``: ``node`` and its ``class``. Similar texts share at least ``least`` of the shingles of either. With all
+    shingles in one order, rarest first, they then share one before either text has passed more than the rest, and
+    enough shingles must follow the first one they share.
     """
-    lowest = scratch.save(texts.join(members, "node").select("node", "class", lowest_shingles(F.col("text")).alias("lowest")), "lowest")
-    values = lowest.select("node", F.explode("lowest").alias("value"))
-    sizes = scratch.save(values.groupBy("value").agg(F.count("*").alias("size")).where("size > 1"), "lowest-sizes")
-    shared = scratch.save(values.join(sizes, "value"), "lowest-shared")
-    common = shared.where(F.col("size") > FEW).groupBy("node").agg(F.count("*").alias("common"))
-    facts = scratch.save(lowest.select("node", "class", F.size("lowest").alias("n")).join(common, "node", "left")
-                         .select("node", "class", "n", F.coalesce("common", F.lit(0)).alias("common")), "lowest-facts")
-    rare = scratch.save(shared.where(F.col("size") <= FEW).select("value", "node").join(facts, "node"), "lowest-rare")
-    other = rare.select("value", *[F.col(c).alias(f"_{c}") for c in ("node", "class", "n", "common")])
-    return (rare.join(other, "value").where("node < _node and class != _class")
-            .groupBy("node", F.col("_node").alias("leader"))
-            .agg(F.count("*").alias("rare"), F.first(F.least("common", "_common")).alias("common"), F.first(F.greatest("n", "_n")).alias("n"))
-            .where(F.col("rare") + F.col("common") >= (least - 0.1) * F.col("n")).select("node", "leader"))
+    found = scratch.save(texts.join(members, "node").select("node", "class", all_shingles(F.col("text")).alias("found")), "rest")
+    values = found.select("node", "class", F.size("found").alias("n"), F.explode("found").alias("value"))
+    sizes = scratch.save(values.groupBy("value").agg(F.count("*").alias("size")).where("size > 1"), "rest-sizes")
+    ordered = (values.join(sizes, "value").groupBy("node", "class", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("size", "value"))).alias("shared")))
+    alone = F.col("n") - F.size("shared")  # shingles of this text only come before all others
+    first = F.greatest(F.col("n") - F.ceil(F.col("n") * least - 1e-6) + 1 - alone, F.lit(0)).cast("int")
+    rare = scratch.save(ordered.select("node", "class", "n", alone.alias("alone"), F.posexplode(F.slice("shared", 1, first)).alias("at", "s"))
+                        .select("node", "class", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left"), F.col("s.value").alias("value")),
+                        "rest-rare")
+    other = rare.select("value", *[F.col(c).alias(f"_{c}") for c in ("node", "class", "n", "left")])
+    needed = (F.col("n") + F.col("_n")) * (least / (1 + least)) - 1e-6
+    return (rare.join(other, "value").where("node < _node and class != _class").where(F.least("left", "_left") >= needed)
+            .select("node", F.col("_node").alias("leader")).distinct())
 
 
 def linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -219,8 +215,7 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Documents with equal words are always near copies, empty and missing texts among them. Documents without an
     id count under a checksum of their text. Rows with equal ids form one class.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "near-copies")
+    scratch = Scratch(docs.sparkSession, "near-copies")
     keyed = docs.select("doc_id", document_key(docs).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
     seen = scratch.save(keyed.select("doc_id", "node", sketched(F.col("text")).alias("_s")).select("doc_id", "node", "_s.*"), "seen")
     firsts = scratch.save(seen.groupBy("content").agg(F.min(F.struct("node", "sketch")).alias("f"))
@@ -231,41 +226,20 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     reach = scratch.save(shared.groupBy("node").agg(F.sum("size").alias("reach")), "reach")
     groups = scratch.save(shared.join(reach, "node").select("value", "node", "reach"), "groups")
     texts = scratch.save(keyed.join(reach.select("node"), "node", "left_semi").groupBy("node").agg(F.min("text").alias("text")), "texts")
-    links = scratch.save(spark.createDataFrame([], "a long, b long"), "none")
-    tried = spark.createDataFrame([], "value long, leader long")
-    classes, idle = None, 0
-    for step in count():
-        # Members of the groups whose texts are not yet in one class, with the class they are in.
-        open_groups = groups.withColumn("class", F.col("node"))
-        if classes is not None:
-            open_groups = (groups.join(classes.withColumnRenamed("component", "class"), "node", "left")
-                           .withColumn("class", F.coalesce("class", "node")))
-        open_groups = scratch.save(open_groups, f"open-{step}")
-        leaders = (open_groups.join(tried, (open_groups["value"] == tried["value"]) & (open_groups["node"] == tried["leader"]), "left_anti")
-                   .groupBy("value").agg(F.max(F.struct("reach", -F.col("node"), "class")).alias("l"))
-                   .join(open_groups.groupBy("value").agg(F.min("class").alias("_low"), F.max("class").alias("_high"))
-                         .where("_low != _high").select("value"), "value", "left_semi")
-                   .select("value", (-F.col("l.col2")).alias("leader"), F.col("l.class").alias("its")))
-        leaders = scratch.save(leaders, f"leaders-{step}")
-        pairs = scratch.save(open_groups.join(leaders, "value").where("class != its").select("node", "leader").distinct(), f"pairs-{step}")
-        found = scratch.save(linked(pairs, texts, least), f"found-{step}")
-        tried = tried.union(leaders.select("value", "leader"))
-        idle = idle + 1 if found.isEmpty() else 0
-        if idle == IDLE_ROUNDS or leaders.isEmpty():
-            break
-        if idle:
-            continue
-        links = links.union(found)
-        classes = connected_components(links, scratch, f"classes-{step}")
-    apart = open_groups.groupBy("value").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low != _high")
-    members = scratch.save(open_groups.join(apart, "value", "left_semi").select("node", "class").distinct(), "apart")
+    leaders = groups.groupBy("value").agg(F.max(F.struct("reach", -F.col("node"))).alias("l")).select("value", (-F.col("l.col2")).alias("leader"))
+    pairs = scratch.save(groups.join(leaders, "value").where("node != leader").select("node", "leader").distinct(), "pairs")
+    links = scratch.save(linked(pairs, texts, least), "links")
+    classes = connected_components(links, scratch, "classes")
+    # Members of the groups whose texts are not in one class yet, with the class they are in.
+    placed = scratch.save(groups.join(classes.withColumnRenamed("component", "class"), "node", "left")
+                          .select("value", "node", F.coalesce("class", "node").alias("class")), "placed")
+    apart = placed.groupBy("value").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low != _high")
+    members = scratch.save(placed.join(apart, "value", "left_semi").select("node", "class").distinct(), "apart")
     if not members.isEmpty():
-        pairs = scratch.save(likely_pairs(members, texts, scratch, least), "pairs-last")
-        found = scratch.save(linked(pairs, texts, least), "found-last")
+        further = scratch.save(possible_pairs(members, texts, scratch, least), "pairs-last")
+        found = scratch.save(linked(further, texts, least), "links-last")
         if not found.isEmpty():
             classes = connected_components(links.union(found), scratch, "classes-last")
-    if classes is None:
-        classes = spark.createDataFrame([], "node long, component long")
     # Rows with one id but different texts tie the classes of those texts together.
     ids = seen.join(firsts.select("content", "first"), "content")
     own = ids.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))

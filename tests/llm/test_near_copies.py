@@ -1,6 +1,7 @@
 import random
 
-from terracell.llm.near_copies import aligned, drop_near_copies, near_copy_classes, shingles, word_hashes
+from terracell.llm.near_copies import aligned, drop_near_copies, near_copy_classes, possible_pairs, shingles, word_hashes
+from terracell.operators.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, node string"
 
@@ -62,6 +63,21 @@ def test_near_copies_among_texts_with_a_common_passage(spark):
     assert [r.class_id for r in sorted(rows)] == classes_of(texts)
 
 
+def test_similar_texts_meet_though_many_others_share_all_their_shingles(spark):
+    rng = random.Random(3)
+    base, texts = prose(rng, 120), []
+    for _ in range(120):
+        words = list(base)
+        for i in rng.sample(range(120), rng.choice([2, 3, 3, 4])):
+            words[i] = prose(rng, 1)[0]
+        texts.append(" ".join(words))
+    found = [shingles(word_hashes(t)) for t in texts]
+    similar = {(i, j) for j in range(120) for i in range(j) if aligned(found[i], found[j]) >= 0.8}
+    frame = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    pairs = possible_pairs(frame.selectExpr("node", "node as class"), frame, Scratch(spark, "near-copies"), 0.8)
+    assert similar and similar <= {tuple(r) for r in pairs.collect()}
+
+
 def test_alignment_needs_the_same_order():
     words = prose(random.Random(1), 200)
     a, b = (shingles(word_hashes(" ".join(w))) for w in (words, words[100:] + words[:100]))
