@@ -130,3 +130,20 @@ def test_exact_quantiles_of_large_and_tied_groups(spark, accuracy):
     for k, values in groups.items():
         assert out[k].n == len(values)
         assert [out[k][name] for name in probs] == pytest.approx(list(np.percentile(values, [100 * p for p in probs.values()])), abs=1e-12)
+
+
+def test_tasks_that_interpolate_keep_their_size(spark, monkeypatch):
+    monkeypatch.setattr(C, "TASK_ROWS", 10)
+    df = spark.range(900).selectExpr("cast(id % 2 as string) as source", "cast(id % 300 as string) as grid_id", "id as line_no", "date '2020-01-01' as obs_date",
+                                     "cast(if(id < 300, null, id) as double) as v")
+    out = C.interpolate_positional(df, ["source", "grid_id"], ["v"])
+    assert out.rdd.getNumPartitions() >= 90
+    assert {r.line_no: r.v for r in out.collect()} == {i: float(i if i >= 300 else i + 300) for i in range(900)}
+
+
+def test_cleaning_carries_only_the_columns_asked_for(spark, data_root):
+    raw = read_table(spark, f"{data_root}/odd", "env_panel")
+    columns = ["grid_id", "obs_date", "ndvi"]
+    some = C.clean_panel(raw, columns=columns)
+    assert some.columns == columns and "system_index" not in some._jdf.queryExecution().analyzed().toString()
+    assert some.exceptAll(C.clean_panel(raw).select(*columns)).isEmpty()
