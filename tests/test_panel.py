@@ -7,6 +7,7 @@ import panel_expectations as R
 from terracell.functions.parsing import compact_date_text, parse_decimal, parse_iso_date
 from terracell.operators import clean as C
 from terracell.operators.quantiles import exact_quantiles
+from terracell.plans import panel
 from terracell.sources.tables import read_table
 
 
@@ -147,3 +148,19 @@ def test_cleaning_carries_only_the_columns_asked_for(spark, data_root):
     some = C.clean_panel(raw, columns=columns)
     assert some.columns == columns and "system_index" not in some._jdf.queryExecution().analyzed().toString()
     assert some.exceptAll(C.clean_panel(raw).select(*columns)).isEmpty()
+
+
+def test_both_exports_use_one_sort(spark, data_root, tmp_path, monkeypatch):
+    write, plans = panel.sinks.write_csv, []
+
+    def noted(df, path, **options):
+        plans.append((df._jdf.queryExecution().optimizedPlan().toString(), options.get("sort_by")))
+        write(df, path, **options)
+
+    monkeypatch.setattr(panel.sinks, "write_csv", noted)
+    panel.run_export_panel(spark, f"{data_root}/odd", str(tmp_path))
+    assert len(plans) == 2 and all("InMemoryRelation" in plan and not sort for plan, sort in plans)
+    for files in [tmp_path.glob("master/part-*"), *[folder.glob("part-*") for folder in tmp_path.glob("by_source/source_file=*")]]:
+        rows = pd.concat([pd.read_csv(f, dtype=str, keep_default_na=False) for f in sorted(files)])
+        keys = [(r.source, r.grid_id == "", r.grid_id, r.obs_date == "", r.obs_date, int(r.line_no)) for r in rows.itertuples()]
+        assert keys == sorted(keys)
