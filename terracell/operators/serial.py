@@ -15,6 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terracell.operators.scratch import materialize
+
 
 def assign_serial_ids(df: DataFrame, order: Sequence[Column | str], chunks: Sequence[Column],
                       id_col: str, start: int | Column = 1) -> DataFrame:
@@ -44,3 +46,19 @@ def assign_serial_ids(df: DataFrame, order: Sequence[Column | str], chunks: Sequ
     out = numbered.join(offsets, reduce(and_, same)).withColumn(
         id_col, (start_col + F.col("_off") + F.col("_rn") - 1).cast("long"))
     return out.drop(*names, *[f"{n}_of" for n in names], "_rn", "_off")
+
+
+def number_sorted_rows(df: DataFrame, order: Sequence[str], id_col: str, start: int = 1) -> DataFrame:
+    """Add ``id_col`` numbering all rows ``start, start + 1, ...`` in ``order``, for orders without natural chunks.
+
+    The rows are sorted once, by ranges, and written with their place in their range. Only the sizes of the ranges,
+    one row each, are then needed to know how many rows come before a range.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ranges.withColumn("_place", F.monotonically_increasing_id())
+                         .select("*", F.shiftright("_place", 33).alias("_range")))  # the id holds the range above 33 bits
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    number = F.lit(start) + F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(offsets), "_range").withColumn(id_col, number.cast("long")).drop("_range", "_place", "_before")

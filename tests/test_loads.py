@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terracell.operators.kmeans import cluster_points
-from terracell.operators.serial import assign_serial_ids
+from terracell.operators.serial import assign_serial_ids, number_sorted_rows
 from terracell.plans import warehouse
 from terracell.session import work_path
 from terracell.sources import sinks
@@ -38,6 +38,13 @@ def test_serial_keys_cover_rows_without_keys(spark):
     assert [(r.s, r.g, r.n) for r in out] == [(None, None, 5), (None, "y", 4), ("a", None, 1), ("a", None, 2), ("a", "x", 1), ("b", "x", 9)]
 
 
+def test_rows_sorted_by_ranges_are_numbered_without_gaps(spark):
+    df = spark.range(1000).selectExpr("if(id % 9 = 0, null, id % 7) as g", "-id as n")
+    out = number_sorted_rows(df, ["g", "n"], "id", 5).orderBy("id").collect()
+    rows = sorted(((i % 7 if i % 9 else None, -i) for i in range(1000)), key=lambda r: (r[0] is not None, r))
+    assert [(r.id, r.g, r.n) for r in out] == [(5 + i, *row) for i, row in enumerate(rows)]
+
+
 def test_appended_observations_keep_rows_without_a_cell(spark, data_root):
     data = os.path.join(data_root, "odd")
     path = work_path(spark, "test-append", uuid.uuid4().hex)
