@@ -29,6 +29,7 @@ from terracell.operators.scratch import Scratch
 
 END = 1
 KNOWN_WORDS = 500_000
+TEXT_BYTES = 2 << 20  # how much text is split into words at once
 #: Characters that Python takes for white space and the tokenizer does not, and those that lower-case by context.
 ODD_SPACE, ODD_CASE = "\x1c\x1d\x1e\x1f", "Σİ"
 #: How a tokenizer has to split texts for its words to be tokenized one by one.
@@ -139,6 +140,16 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+def slices(texts: pa.Array, size: int = TEXT_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive slices of at most ``size`` bytes of text; a longer text is a slice of its own."""
+    ends, low = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
+    while low < len(ends):
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield low, high - low
+        low = high
+
+
 class Spread:
     """Counts the documents that hold each token."""
 
@@ -267,8 +278,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
         end, spread = np.array([END], dtype="<u4").tobytes(), Spread()
         for batch in batches:
             encoder = word_tokenizer(definition.value)
-            for low in range(0, batch.num_rows, 4096):
-                part = batch.slice(low, 4096)
+            for low, length in slices(batch.column(1)):
+                part = batch.slice(low, length)
                 found = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
                 for ids in found:
                     spread.add(np.frombuffer(ids, dtype="<u4"))

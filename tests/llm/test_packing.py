@@ -2,11 +2,12 @@ import json
 import os
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from terracell.llm.packing import WordTokenizer, pack, pack_documents
+from terracell.llm.packing import WordTokenizer, pack, pack_documents, slices
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 WHOLE = Tokenizer.from_file(PATH)
@@ -35,6 +36,12 @@ def test_other_tokenizers_are_applied_to_whole_texts():
     assert np.frombuffer(WordTokenizer(other).encode([text])[0], "<u4").tolist() == Tokenizer.from_str(other).encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_split_into_words_a_few_at_a_time():
+    texts = pa.array(["abcd"] * 5 + ["x" * 30, "", "ab"])
+    assert list(slices(texts, 8)) == [(0, 2), (2, 2), (4, 1), (5, 1), (6, 2)]
+    assert list(slices(pa.array([], pa.string()), 8)) == []
+
+
 def test_windows_are_full_and_cover_every_token_once():
     rng = np.random.default_rng(1)
     docs = [rng.integers(2, 300, n).astype("<u4") for n in (1, 5000, 70, 1, 300, 900, 2048, 33, *rng.integers(1, 400, 60))]
