@@ -28,7 +28,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from terracell.operators.scratch import Scratch
 
 END = 1
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
 TEXT_BYTES = 2 << 20  # how much text is split into words at once
 #: Characters that Python takes for white space and the tokenizer does not, and those that lower-case by context.
 ODD_SPACE, ODD_CASE = "\x1c\x1d\x1e\x1f", "Σİ"
@@ -97,8 +97,8 @@ class WordTokenizer:
         split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known) > KNOWN_WORDS:  # frequent words are among those at hand; rare ones would hardly come again
+            self.known = {word: self.known[word] for word in words if word in self.known}
         # A full stop or comma after a letter is a token of its own.
         cut = [word[-1:] in (".", ",") and word[-2:-1].isalpha() for word in words]
         self.learn({word[:-1] if ends else word for word, ends in zip(words, cut)}.union(".,").difference(self.known))
@@ -284,6 +284,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
                 for ids in found:
                     spread.add(np.frombuffer(ids, dtype="<u4"))
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "tokens": found, "spread": pa.nulls(len(found))}, TOKENS)
+            pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_pydict({"doc_id": [None], "tokens": [None], "spread": [spread.counts()]}, TOKENS)
 
     scratch = Scratch(docs.sparkSession, "packing")

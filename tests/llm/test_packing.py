@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from terracell.llm import packing
 from terracell.llm.packing import WordTokenizer, pack, pack_documents, slices
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -98,3 +99,14 @@ def test_odd_rows(spark):
     rows = pack_documents(docs, PATH).collect()
     assert sum(r.length for r in rows) == 3 + 4 + 6001 and all(len(r.ids) == 4 * r.length for r in rows)
     assert pack_documents(docs.limit(0), PATH).count() == 0
+
+
+def test_frequent_words_stay_known(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
+    tokenizer, asked = packing.WordTokenizer(open(PATH, encoding="utf-8").read()), []
+    learn = tokenizer.learn
+    monkeypatch.setattr(tokenizer, "learn", lambda words: (asked.append(words), learn(words)))
+    tokenizer.encode(["forest river stone"])
+    again = tokenizer.encode(["forest lake"])
+    assert "forest" not in asked[1] and "stone" not in tokenizer.known
+    assert again == [tokenizer.encode_whole("forest lake")]
