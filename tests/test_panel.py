@@ -164,3 +164,12 @@ def test_both_exports_use_one_sort(spark, data_root, tmp_path, monkeypatch):
         rows = pd.concat([pd.read_csv(f, dtype=str, keep_default_na=False) for f in sorted(files)])
         keys = [(r.source, r.grid_id == "", r.grid_id, r.obs_date == "", r.obs_date, int(r.line_no)) for r in rows.itertuples()]
         assert keys == sorted(keys)
+
+
+def test_medians_only_where_values_are_missing(spark, monkeypatch):
+    asked, quantiles = [], C.exact_quantiles
+    monkeypatch.setattr(C, "exact_quantiles", lambda long, *args, **kw: (asked.append({r[0] for r in long.select("measure").distinct().collect()}),
+                                                                          quantiles(long, *args, **kw))[1])
+    df = spark.createDataFrame([("s", 1.0, 1.0), ("s", None, 3.0), (None, 2.0, None)], "source string, ndvi double, ndwi double")
+    assert {tuple(r) for r in C.fill_with_medians(df, ["source"], ["ndvi", "ndwi"]).collect()} == {("s", 1.0, 1.0), ("s", 1.0, 3.0), (None, 2.0, None)}
+    assert asked == [{"ndvi"}]
