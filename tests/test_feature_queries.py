@@ -11,7 +11,7 @@ import panel_expectations as R
 from plain_rules import Tables, assert_same, contains, species_of
 from test_core_queries import plain_occurrences
 from terracell.functions.text import TAXON_LABELS
-from terracell.plans import features
+from terracell.plans import features, warehouse
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +94,11 @@ def test_hotspot_districts(spark, folder, plain):
     inside = Counter((min(centres, key=lambda c: (c[0] - x) ** 2 + (c[1] - y) ** 2), plain.area("district", x, y)) for x, y in points)
     want = [(*c, size, plain.area("district", *c), inside[c, plain.area("district", *c)] if plain.area("district", *c) else 0) for c, size in centres.items()]
     assert_same([r[1:] for r in features.hotspot_district_summary(spark, folder).collect()], want)
+
+
+def test_features_build_the_grid_once(spark, data_root, monkeypatch):
+    built, grid_cells = [], warehouse.grid_cells
+    monkeypatch.setattr(warehouse, "grid_cells", lambda raw: (built.append(raw), grid_cells(raw))[1])
+    found = features.cell_month_features(spark, f"{data_root}/odd")
+    assert len(built) == 1
+    assert found.count() == found.select("grid_id", "month").distinct().count() > 0
