@@ -37,7 +37,7 @@ def every_month(cells: DataFrame, monthly: DataFrame, measures: list[str]) -> Da
 def run_simulation_export(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Write the table of all cells and months, partitioned by year."""
     cells = materialize(grid_cells(read_table(spark, data_dir, "env_panel")))
-    monthly = materialize(temporal_rollup(spark, data_dir))
+    monthly = materialize(temporal_rollup(spark, data_dir, cells))
     reports = (reports_in_cells(read_table(spark, data_dir, "conflict_reports"), cells).groupBy("grid_id", "month").agg(F.count("*").alias("reports")))
     centres = cell_centres(cells).select("grid_id", F.col("x").alias("centre_lon"), F.col("y").alias("centre_lat"))
     crops = crop_shares(cells, read_table(spark, data_dir, "landcover"))
