@@ -63,7 +63,7 @@ def hex_month_dataset(spark: SparkSession, data_dir: str, edge_km: float = HEX_E
 
     cells = materialize(grid_cells(read_table(spark, data_dir, "env_panel")))
     placed = materialize(cell_centres(cells).select("grid_id", hexagon(F.col("x"), F.col("y"))).join(cells.drop("geom"), "grid_id"))
-    monthly = (temporal_rollup(spark, data_dir).join(placed, "grid_id").groupBy("hex_id", "month")
+    monthly = (temporal_rollup(spark, data_dir, cells).join(placed, "grid_id").groupBy("hex_id", "month")
                .agg(F.count("*").alias("cells"), *[F.avg(m).alias(m) for m in MEASURES]))
     terrain = placed.groupBy("hex_id").agg(F.avg("avg_elevation").alias("avg_elevation"), F.avg("avg_slope").alias("avg_slope"))
     x, y = [F.lit(origin) + (F.col(p) + 0.5) * LANDCOVER_PIXEL_DEG for origin, p in zip(LANDCOVER_ORIGIN, ("px", "py"))]
