@@ -173,3 +173,11 @@ def test_medians_only_where_values_are_missing(spark, monkeypatch):
     df = spark.createDataFrame([("s", 1.0, 1.0), ("s", None, 3.0), (None, 2.0, None)], "source string, ndvi double, ndwi double")
     assert {tuple(r) for r in C.fill_with_medians(df, ["source"], ["ndvi", "ndwi"]).collect()} == {("s", 1.0, 1.0), ("s", 1.0, 3.0), (None, 2.0, None)}
     assert asked == [{"ndvi"}]
+
+
+def test_medians_are_taken_one_measure_at_a_time(spark, monkeypatch):
+    asked, quantiles = [], C.exact_quantiles
+    monkeypatch.setattr(C, "exact_quantiles", lambda long, *args, **kw: (asked.append(long.select("measure").distinct().count()), quantiles(long, *args, **kw))[1])
+    df = spark.createDataFrame([("s", 1.0, 5.0), ("s", 3.0, None), ("s", None, 7.0)], "source string, ndvi double, ndwi double")
+    assert {tuple(r) for r in C.fill_with_medians(df, ["source"], ["ndvi", "ndwi"]).collect()} == {("s", 1.0, 5.0), ("s", 3.0, 6.0), ("s", 2.0, 7.0)}
+    assert asked == [1, 1]
