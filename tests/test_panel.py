@@ -181,3 +181,10 @@ def test_medians_are_taken_one_measure_at_a_time(spark, monkeypatch):
     df = spark.createDataFrame([("s", 1.0, 5.0), ("s", 3.0, None), ("s", None, 7.0)], "source string, ndvi double, ndwi double")
     assert {tuple(r) for r in C.fill_with_medians(df, ["source"], ["ndvi", "ndwi"]).collect()} == {("s", 1.0, 5.0), ("s", 3.0, 6.0), ("s", 2.0, 7.0)}
     assert asked == [1, 1]
+
+
+def test_no_task_ranks_several_measures(spark):
+    df = spark.createDataFrame([("s", 1.0, 5.0), ("s", 3.0, None), ("t", None, 7.0)], "source string, ndvi double, ndwi double")
+    medians = C.measure_medians(df, ["source"], ["ndvi", "ndwi"])
+    assert "Window" not in medians._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in medians.collect()} == {("s", "ndvi", 2.0), ("s", "ndwi", 5.0), ("t", "ndwi", 7.0)}
